@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.functions.dates import date_literal, shift_days
+from lapsekit.sources.tables import PAYMENT_DAY_KEY, day_range
 
 #: Typed payment columns in their fixed order (also the order hashed for tie-breaks).
 PAYMENT_COLUMNS = (
@@ -93,7 +94,7 @@ def _distinct_methods(mask: Column) -> Column:
 
 def cutoff_filter(tx: DataFrame, cutoff) -> DataFrame:
     """Payment rows visible at ``cutoff``: ``transaction_date <= cutoff`` (inclusive)."""
-    return tx.filter(F.col("transaction_date") <= date_literal(cutoff))
+    return day_range(tx, "transaction_date", PAYMENT_DAY_KEY, until=cutoff)
 
 
 def _base_aggregates(order: Column, bit: Column) -> list[Column]:
@@ -168,8 +169,8 @@ def payment_features(tx: DataFrame, cutoff=None, windows: Sequence[int] = ()) ->
 
 def window_features(tx: DataFrame, cutoff, days: int) -> DataFrame:
     """The eight ``W{days}_`` features over ``(cutoff - days, cutoff]``; users without rows there are absent."""
-    start = date_literal(shift_days(cutoff, -days))
-    rows = cutoff_filter(tx.filter(F.col("msno").isNotNull()), cutoff).filter(F.col("transaction_date") > start)
+    rows = day_range(tx.filter(F.col("msno").isNotNull()), "transaction_date", PAYMENT_DAY_KEY,
+                     until=cutoff, after=shift_days(cutoff, -days))
     bit = method_code_bit(F.col("payment_method_id"))
     return rows.groupBy("msno").agg(*_window_aggregates(days, F.lit(True), bit, null_when_empty=False))
 

@@ -109,8 +109,11 @@ def feature_table_nocutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 
 
-def snapshot_sql(label_table: str, cutoff: str) -> str:
-    """Reference SQL of a snapshot of ``label_table`` at ``cutoff`` (ISO date)."""
+def snapshot_sql(label_table: str, cutoff: str, raw_gap_columns: bool = False) -> str:
+    """Reference SQL of a snapshot of ``label_table`` at ``cutoff`` (ISO date).
+
+    ``raw_gap_columns`` appends the three day gaps before nulling as ``g1..g3``.
+    """
     feats = payment_feature_select(f"transaction_date <= DATE '{cutoff}'")
     cols = ", ".join(f"f.{c}" for c in PAYMENT_FEATURES)
     return f"""WITH {TYPED_PAYMENTS_CTE}, {TYPED_MEMBERS_CTE},
@@ -135,7 +138,7 @@ SELECT msno, is_churn, {", ".join(PAYMENT_FEATURES)},
   PLAN_LIST_PRICE_MEAN - ACTUAL_AMOUNT_PAID_MEAN AS NEW_PRICE_DIFF_MEAN,
   CASE WHEN TRANSACTION_DATE_MAX IS NULL THEN NULL
        WHEN ACTUAL_AMOUNT_PAID_MEAN < PLAN_LIST_PRICE_MEAN THEN 1.0 ELSE 0.0 END AS NEW_IS_DISCOUNT_USER,
-  IS_CANCEL_MEAN AS NEW_CANCEL_RATE, IS_AUTO_RENEW_MEAN AS NEW_AUTO_RENEW_RATE, g1, g2, g3
+  IS_CANCEL_MEAN AS NEW_CANCEL_RATE, IS_AUTO_RENEW_MEAN AS NEW_AUTO_RENEW_RATE{", g1, g2, g3" if raw_gap_columns else ""}
 FROM j"""
 
 
@@ -155,7 +158,7 @@ SELECT l.msno, l.is_churn, {", ".join("fm." + c for c in PAYMENT_FEATURES)},
   fm.city, fm.bd, fm.gender, fm.registered_via, fm.registration_init_time
 FROM churn_labels l LEFT JOIN fm ON fm.msno = l.msno"""
 
-DAY_GAPS_SQL = f"""WITH s AS ({SNAPSHOT_TRAIN_SQL})
+DAY_GAPS_SQL = f"""WITH s AS ({snapshot_sql("churn_labels", "2017-01-31", raw_gap_columns=True)})
 SELECT msno, NEW_MEMBERSHIP_DURATION_DAYS, NEW_LAST_TRANS_TO_EXPIRE_DAYS, NEW_REG_TO_LAST_TRANS_DAYS,
   g1 AS raw_duration_days, g2 AS raw_last_to_expire_days, g3 AS raw_reg_to_last_days FROM s"""
 

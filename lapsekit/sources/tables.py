@@ -70,6 +70,23 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+#: Raw integer ``yyyyMMdd`` day kept beside the typed DATE (filters on it are pushed into the scan).
+PAYMENT_DAY_KEY = "transaction_day_key"
+LOG_DAY_KEY = "log_day_key"
+
+
+def day_range(df: DataFrame, date_col: str, key_col: str | None, until=None, after=None) -> DataFrame:
+    """Keep rows with ``after < date_col <= until`` (either bound optional).
+
+    When the raw integer day ``key_col`` is present the same bounds are also
+    applied to it; that copy of the predicate is what Parquet and partition
+    pruning can use.
+    """
+    if key_col is not None and key_col in df.columns:
+        df = _int_date_bounds(df, key_col, until, after)
+    return _date_bounds(df, date_col, until, after)
+
+
 def _int_date_bounds(df: DataFrame, col: str, until=None, after=None) -> DataFrame:
     if until is not None:
         df = df.filter(F.col(col) <= F.lit(yyyymmdd_int(until)))
@@ -90,7 +107,8 @@ def typed_payments(raw: DataFrame, until=None, after=None) -> DataFrame:
     """Typed payment events: DATE columns, DOUBLE prices, rows with a key and a valid day.
 
     ``until`` keeps ``transaction_date <= until``; ``after`` keeps ``transaction_date > after``.
-    An invalid expiry becomes NULL; 19700101 stays 1970-01-01.
+    An invalid expiry becomes NULL; 19700101 stays 1970-01-01.  The raw integer
+    day is kept as ``transaction_day_key`` so later range filters still reach the scan.
     """
     df = _int_date_bounds(raw.filter(F.col("msno").isNotNull()), "transaction_date", until, after)
     df = df.select(
@@ -103,14 +121,19 @@ def typed_payments(raw: DataFrame, until=None, after=None) -> DataFrame:
         F.col("is_cancel").cast("int").alias("is_cancel"),
         parse_yyyymmdd("transaction_date").alias("transaction_date"),
         parse_yyyymmdd("membership_expire_date").alias("membership_expire_date"),
+        F.col("transaction_date").alias(PAYMENT_DAY_KEY),
     ).filter(F.col("transaction_date").isNotNull())
     return _date_bounds(df, "transaction_date", until, after)
 
 
 def typed_logs(raw: DataFrame, until=None, after=None) -> DataFrame:
-    """Typed daily listening rows: DATE ``date``; counters and seconds unchanged."""
+    """Typed daily listening rows: DATE ``date``; counters and seconds unchanged.
+
+    The raw integer day is kept as ``log_day_key`` for filters that reach the scan.
+    """
     df = _int_date_bounds(raw.filter(F.col("msno").isNotNull()), "date", until, after)
-    df = df.withColumn("date", parse_yyyymmdd("date")).filter(F.col("date").isNotNull())
+    df = df.withColumn(LOG_DAY_KEY, F.col("date")).withColumn("date", parse_yyyymmdd("date"))
+    df = df.filter(F.col("date").isNotNull())
     return _date_bounds(df, "date", until, after)
 
 
