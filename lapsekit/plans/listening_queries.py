@@ -60,14 +60,6 @@ def log_history_flags(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF)
     return lo.log_history_flags(t.train_labels(), t.logs(), cutoff)
 
 
-def merge_partials(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF, split="2016-07-01") -> DataFrame:
-    """Running totals of two disjoint date slices merged into the totals of all rows up to ``cutoff``."""
-    logs = Tables(spark, tables_dir).logs()
-    early = logs.filter(F.col("date") < F.lit(split).cast("date"))
-    late = logs.filter(F.col("date") >= F.lit(split).cast("date"))
-    return lo.merge_partials(lo.running_totals(early, cutoff), lo.running_totals(late, cutoff))
-
-
 def running_totals(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF) -> DataFrame:
     """Batch form of the streaming running totals."""
     return lo.running_totals(Tables(spark, tables_dir).logs(), cutoff)
@@ -168,9 +160,3 @@ SELECT msno, CAST(COUNT(*) AS BIGINT) AS DATE_COUNT, MAX(date) AS DATE_MAX, MIN(
   SUM(total_secs) AS TOTAL_SECS_SUM, CAST(SUM(num_unq) AS BIGINT) AS NUM_UNQ_SUM,
   CAST(SUM(num_100) AS BIGINT) AS NUM_100_SUM, CAST(SUM(plays) AS BIGINT) AS TOTAL_PLAYS_SUM
 FROM logs WHERE date IS NOT NULL AND date <= {C} GROUP BY msno"""
-
-MERGE_PARTIALS_SQL = f"""WITH t AS ({RUNNING_TOTALS_SQL})
-SELECT msno, DATE_COUNT, DATE_MAX, DATE_MIN, COALESCE(TOTAL_SECS_SUM, 0.0) AS TOTAL_SECS_SUM,
-  COALESCE(NUM_UNQ_SUM, 0) AS NUM_UNQ_SUM, COALESCE(NUM_100_SUM, 0) AS NUM_100_SUM,
-  COALESCE(TOTAL_PLAYS_SUM, 0) AS TOTAL_PLAYS_SUM
-FROM t"""

@@ -21,7 +21,6 @@ from lapsekit.plans import listening_queries as lq
         (lq.log_simple, lq.LOG_SIMPLE_SQL),
         (lq.log_history_flags, lq.LOG_HISTORY_FLAGS_SQL),
         (lq.running_totals, lq.RUNNING_TOTALS_SQL),
-        (lq.merge_partials, lq.MERGE_PARTIALS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
