@@ -17,23 +17,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
-def range_cut_points(df: DataFrame, order_col: str, ranges: int) -> list[float]:
-    """Approximate quantile cut points splitting ``order_col`` into about ``ranges`` ranges."""
+def range_cut_points(df: DataFrame, order_col: str, ranges: int, sample_per_range: int = 64) -> list:
+    """Cut points splitting ``order_col`` into about ``ranges`` ranges of similar size.
+
+    Numeric keys use approximate quantiles.  Other ordered keys (strings,
+    dates) take the quantiles of a seeded sample of about
+    ``ranges * sample_per_range`` keys, so the list brought to the driver is
+    bounded whatever the table size.  Cut points only balance the work; the
+    running sums are exact for any cut points.
+    """
     if ranges <= 1:
         return []
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.where(F.col(order_col).isNotNull()).approxQuantile(order_col, probs, 1.0 / (4 * ranges))
-    return sorted({float(c) for c in cuts})
+    keys = df.where(F.col(order_col).isNotNull())
+    if isinstance(df.schema[order_col].dataType, NumericType):
+        probs = [i / ranges for i in range(1, ranges)]
+        cuts = keys.approxQuantile(order_col, probs, 1.0 / (4 * ranges))
+        return sorted({float(c) for c in cuts})
+    n = keys.count()
+    if n == 0:
+        return []
+    fraction = min(1.0, ranges * sample_per_range / n)
+    sample = sorted(r[0] for r in keys.select(order_col).sample(fraction=fraction, seed=17).collect())
+    if not sample:
+        return []
+    return sorted({sample[min(len(sample) - 1, (i * len(sample)) // ranges)] for i in range(1, ranges)})
 
 
-def range_index(order_col: str, cuts: list[float], descending: bool = False) -> Column:
+def range_index(order_col: str, cuts: list, descending: bool = False) -> Column:
     """Index of the range holding the row: number of cut points at or below its value."""
     if not cuts:
         return F.lit(0)
     arr = F.array(*[F.lit(c) for c in cuts])
-    idx = F.size(F.filter(arr, lambda c: c <= F.col(order_col).cast("double")))
+    key = F.col(order_col).cast("double") if isinstance(cuts[0], float) else F.col(order_col)
+    idx = F.size(F.filter(arr, lambda c: c <= key))
     return (F.lit(len(cuts)) - idx) if descending else idx
 
 

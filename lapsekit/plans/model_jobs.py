@@ -113,9 +113,29 @@ def _with_folds(train: DataFrame, k: int = 3, seed: int = SEED) -> DataFrame:
     return _stable(stratified_folds(train, "is_churn", k, seed))
 
 
-def random_search_run(m: Matrices, n_draws: int = 18, seed: int = SEED, parallelism: int = 8):
+#: Search results of this process, keyed by the input files they were computed from.
+_SEARCHES: dict[tuple, tuple] = {}
+
+
+def _input_fingerprint(tables_dir: str) -> tuple:
+    out = []
+    for name in ("churn_labels", "churn_labels_v2", "payment_txns", "subscribers"):
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        st = os.stat(path) if os.path.exists(path) else None
+        out.append((os.path.abspath(path), st.st_mtime_ns if st else None, st.st_size if st else None))
+    return tuple(out)
+
+
+def random_search_run(m: Matrices, n_draws: int = 18, seed: int = SEED, parallelism: int = 8,
+                      tables_dir: str | None = None):
+    """The randomised search; with ``tables_dir`` its result is reused for unchanged inputs in this process."""
+    key = (_input_fingerprint(tables_dir), n_draws, seed) if tables_dir and "://" not in tables_dir else None
+    if key is not None and key in _SEARCHES:
+        return _SEARCHES[key]
     settings = mdl.draw_settings(n_draws, seed)
     losses, best, model = mdl.cross_validate(_with_folds(m.train), settings, "fold", seed, parallelism)
+    if key is not None:
+        _SEARCHES[key] = (settings, losses, best, model)
     return settings, losses, best, model
 
 
@@ -127,7 +147,7 @@ def _search_table(spark: SparkSession, settings, losses, best, index_name: str)
 def random_search(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """18 seeded draws x 3 stratified folds by mean log-loss; the best setting refit and persisted."""
     m = matrices(spark, tables_dir)
-    settings, losses, best, model = random_search_run(m)
+    settings, losses, best, model = random_search_run(m, tables_dir=tables_dir)
     model.write().overwrite().save(os.path.join(_out_dir(spark, model_dir, "random-search"), "model"))
     return _search_table(spark, settings, losses, best, "draw")
 
@@ -143,7 +163,7 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gbt_importance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranked gain-share importances of the booster refit by the random search; also written as CSV."""
     m = matrices(spark, tables_dir)
-    _s, _l, _b, model = random_search_run(m)
+    _s, _l, _b, model = random_search_run(m, tables_dir=tables_dir)
     table = importance_table(spark, model, m.features)
     write_csv(table, os.path.join(_out_dir(spark, out_dir, "importance"), "feature_importance"))
     return table
@@ -172,7 +192,7 @@ def final_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write_table(valid_snap, os.path.join(out, "snapshot_valid"))
     m = matrices(spark, tables_dir)
     _base_model, base_scored = fit_score(m, mdl.BASELINE)
-    settings, losses, best, tuned = random_search_run(m)
+    settings, losses, best, tuned = random_search_run(m, tables_dir=tables_dir)
     save_model(tuned, m.prep, os.path.join(out, "tuned_model"))
     tuned_scored = _stable(mdl.score(tuned, m.valid))
     metrics = validation_metrics(base_scored, "baseline").unionByName(validation_metrics(tuned_scored, "tuned"))
@@ -398,20 +418,23 @@ PANEL = ("logistic_regression", "knn", "margin_classifier", "decision_tree", "ra
          "gradient_boosting", "booster_a", "booster_b")
 
 
-def model_panel(spark: SparkSession, tables_dir: str, panel=PANEL) -> DataFrame:
+def model_panel(spark: SparkSession, tables_dir: str, panel=PANEL, parallelism: int = 4) -> DataFrame:
     """Mean over 3 unshuffled stratified folds of accuracy, F1, AUC, precision and recall per model."""
     tr, _va, fitted = prepared(spark, tables_dir, "base")
     feats = fitted.features()
     data = _stable(ordered_folds(mdl.assemble(tr, feats), "msno", "is_churn", 3))
-    frames = []
-    for name in panel:
-        for fold in range(3):
-            train, test = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
-            s = _panel_score(name, train, test, feats)
-            m = mo.classification_metrics(s.withColumn("p", F.col("pred").cast("double")), "is_churn", "p", 0.5)
-            auc = mo.grouped_auc(s.withColumn("_g", F.lit(1)), "is_churn", "score", ["_g"]).drop("_g")
-            frames.append(m.drop("auc").withColumn("_k", F.lit(1)).join(auc.withColumn("_k", F.lit(1)), "_k")
-                          .select(F.lit(name).alias("model"), "accuracy", "precision", "recall", "f1", "auc"))
+    def one(task):
+        name, fold = task
+        train, test = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+        s = _stable(_panel_score(name, train, test, feats))
+        m = mo.classification_metrics(s.withColumn("p", F.col("pred").cast("double")), "is_churn", "p", 0.5)
+        auc = mo.grouped_auc(s.withColumn("_g", F.lit(1)), "is_churn", "score", ["_g"]).drop("_g")
+        return (m.drop("auc").withColumn("_k", F.lit(1)).join(auc.withColumn("_k", F.lit(1)), "_k")
+                .select(F.lit(name).alias("model"), "accuracy", "precision", "recall", "f1", "auc"))
+
+    # independent fits run as concurrent Spark jobs
+    with ThreadPoolExecutor(parallelism) as ex:
+        frames = list(ex.map(one, [(name, fold) for name in panel for fold in range(3)]))
     allf = frames[0]
     for f in frames[1:]:
         allf = allf.unionByName(f)
