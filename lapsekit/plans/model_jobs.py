@@ -35,7 +35,7 @@ from lapsekit.operators.splits import ordered_folds, restrict_to, sample_n, stra
 from lapsekit.plans.context import Tables
 from lapsekit.plans.prep_queries import extended_snapshots, prepared, single_spec
 from lapsekit.plans.snapshot_queries import feature_table_nocutoff
-from lapsekit.session import checkpoint_dir
+from lapsekit.session import checkpoint_dir, written_copy
 from lapsekit.sources.sinks import write_csv, write_json_record, write_table
 
 SEED = 42
@@ -54,10 +54,9 @@ class Matrices:
         return self.prep.features()
 
 
-def _stable(df: DataFrame) -> DataFrame:
+def _stable(df: DataFrame, label: str = "matrix") -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back (short lineage, survives lost executors)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return written_copy(df, label)
 
 
 def matrices(spark: SparkSession, tables_dir: str, variant: str = "base") -> Matrices:

@@ -20,6 +20,7 @@ from lapsekit.operators.prep import (
 from lapsekit.plans.context import TRAIN_CUTOFF, VALID_CUTOFF, Tables
 from lapsekit.plans.snapshot_queries import feature_table_nocutoff, snapshot_sql, snapshot_train, snapshot_valid
 from lapsekit.plans.listening_queries import LOG_ENRICHED_SQL, LOG_SIMPLE_SQL, LOG_TREND_SQL
+from lapsekit.session import written_copy
 
 WINDOW_COLUMNS = tuple(f"W{n}_{s}" for n in DEFAULT_WINDOWS for s in WINDOW_SUFFIXES)
 TREND_FEATURES = (
@@ -118,8 +119,13 @@ def extended_snapshots(spark: SparkSession, tables_dir: str, variant: str) -> tu
 
 
 def prepared(spark: SparkSession, tables_dir: str, variant: str = "base") -> tuple[DataFrame, DataFrame, FittedPrep]:
-    """Wide train and validation matrices of a variant, prepared with statistics of the train snapshot."""
+    """Wide train and validation matrices of a variant, prepared with statistics of the train snapshot.
+
+    The training snapshot is written once to the shared checkpoint folder, so
+    fitting (two small actions) and the projection all read that copy.
+    """
     train, valid, spec = extended_snapshots(spark, tables_dir, variant)
+    train = written_copy(train, f"snapshot-train-{variant}")
     fitted = fit_prep(train, spec)
     return fitted.transform(train), fitted.transform(valid), fitted
 

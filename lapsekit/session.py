@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +41,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def written_copy(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as parquet under the shared checkpoint folder and read it back.
+
+    The copy has a short lineage: later actions and re-tried tasks read the
+    written files instead of recomputing the joins and aggregations behind
+    ``df``, and it costs one computation (``Dataset.checkpoint`` without a
+    cache computes its input twice).
+    """
+    root = checkpoint_dir(df.sparkSession)
+    path = os.path.join(root, f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
