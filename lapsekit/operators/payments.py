@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.functions.dates import date_literal, shift_days
+from lapsekit.functions.dates import date_literal, shift_days, to_date_value
 from lapsekit.sources.tables import PAYMENT_DAY_KEY, day_range
 
 #: Typed payment columns in their fixed order (also the order hashed for tie-breaks).
@@ -167,6 +167,27 @@ def payment_features(tx: DataFrame, cutoff=None, windows: Sequence[int] = ()) ->
     return rows.groupBy("msno").agg(*aggs)
 
 
+def payment_features_at(tx: DataFrame, cutoffs: Sequence) -> DataFrame:
+    """:func:`payment_features` at several cutoffs in one scan: one row per (``msno``, ``cutoff``).
+
+    Each visible payment row is repeated once for every cutoff it is visible
+    at (at most ``len(cutoffs)`` copies, made inside the scan stage) and the
+    copies are aggregated by (user, cutoff) in a single hash aggregation, so a
+    series of snapshots reads the payment table once instead of once per
+    cutoff.  The result at each cutoff equals ``payment_features(tx, cutoff)``.
+    """
+    if not cutoffs:
+        raise ValueError("at least one cutoff is needed")
+    latest = max(to_date_value(c) for c in cutoffs)
+    rows = cutoff_filter(tx.filter(F.col("msno").isNotNull()), latest)
+    days = F.array(*[date_literal(c) for c in sorted({to_date_value(c) for c in cutoffs})])
+    visible = F.filter(days, lambda c: F.col("transaction_date") <= c)
+    rows = rows.withColumn("cutoff", F.explode(visible))
+    order = payment_order_key()
+    bit = method_code_bit(F.col("payment_method_id"))
+    return rows.groupBy("msno", "cutoff").agg(*_base_aggregates(order, bit))
+
+
 def window_features(tx: DataFrame, cutoff, days: int) -> DataFrame:
     """The eight ``W{days}_`` features over ``(cutoff - days, cutoff]``; users without rows there are absent."""
     rows = day_range(tx.filter(F.col("msno").isNotNull()), "transaction_date", PAYMENT_DAY_KEY,

@@ -138,8 +138,10 @@ def _value_text(col: str, typ: T.DataType) -> Column:
 def fit_prep(train: DataFrame, spec: PrepSpec = BASE_SPEC, max_categories: int = 10_000) -> FittedPrep:
     """Fit fill values and the one-hot vocabulary on ``train`` only.
 
-    Medians are exact (interpolated) ``percentile(x, 0.5)``; max+1 fills are
-    the training maximum plus one.  Categories are the distinct non-null
+    Medians are exact (interpolated) ``percentile(x, 0.5)``; the median
+    columns are integer day gaps, so the aggregation buffer (one count per
+    distinct value) is bounded by the number of days in the date range, not
+    by the row count.  Max+1 fills are the training maximum plus one.  Categories are the distinct non-null
     values of each categorical column, ordered numerically for numbers and by
     bytes for text; the smallest is dropped.  More than ``max_categories``
     categories in total is an error rather than a silent truncation.

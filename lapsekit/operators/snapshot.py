@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapsekit.functions.dates import day_gap
 from lapsekit.functions.members import age_band, clean_age
 from lapsekit.functions.numeric import nonneg_or_null
-from lapsekit.operators.payments import PAYMENT_FEATURES, payment_features
+from lapsekit.operators.payments import PAYMENT_FEATURES, payment_features, payment_features_at
 
 MEMBER_COLUMNS = ("city", "bd", "gender", "registered_via", "registration_init_time")
 
@@ -87,6 +87,21 @@ def build_snapshot(labels: DataFrame, tx: DataFrame, members: DataFrame, cutoff,
     return derive(joined, ref_year=ref_year).select(*SNAPSHOT_COLUMNS)
 
 
+def build_snapshot_series(labels: DataFrame, tx: DataFrame, members: DataFrame, cutoffs,
+                          ref_year: int = 2017) -> DataFrame:
+    """Snapshots at several cutoffs at once: one row per (label row, ``cutoff``).
+
+    ``labels`` carries ``msno``, ``is_churn`` and the ``cutoff`` (DATE, one of
+    ``cutoffs``) the label belongs to.  Payment features of all cutoffs come
+    from one scan and one aggregation keyed on (``msno``, ``cutoff``); each
+    row equals the row of :func:`build_snapshot` at its cutoff.
+    """
+    feats = payment_features_at(tx, cutoffs)
+    joined = labels.select("msno", "is_churn", "cutoff").join(feats, ["msno", "cutoff"], "left").join(
+        member_fields(members), "msno", "left")
+    return derive(joined, ref_year=ref_year).select("cutoff", *SNAPSHOT_COLUMNS)
+
+
 def join_tree_payments_first(labels: DataFrame, feats: DataFrame, members: DataFrame) -> DataFrame:
     """(payment features ⟕ members), then labels ⟕ that: users without payments lose member fields."""
     tx_members = feats.join(member_fields(members), "msno", "left")

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsekit.functions.dates import date_literal, to_date_value
 from lapsekit.functions.members import age_band as age_band_expr
 from lapsekit.functions.members import clean_age
 from lapsekit.operators.payments import PAYMENT_FEATURES, payment_features
 from lapsekit.operators.snapshot import (
     GAP_COLUMNS,
     build_snapshot,
+    build_snapshot_series,
     feature_table_nocutoff as feature_table_nocutoff_op,
     join_tree_payments_first,
     raw_gaps,
@@ -41,6 +43,22 @@ def snapshot_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot(spark, tables_dir, VALID_LABELS, VALID_CUTOFF)
 
 
+def snapshot_series(spark: SparkSession, tables_dir: str, label_cutoffs=None) -> DataFrame:
+    """Both snapshots (or any label tables with their cutoffs) from one scan of the payment table.
+
+    One row per (``cutoff``, label row); ``label_cutoffs`` maps label table
+    names to cutoffs and defaults to the two snapshot label tables.
+    """
+    t = Tables(spark, tables_dir)
+    pairs = label_cutoffs or {TRAIN_LABELS: TRAIN_CUTOFF, VALID_LABELS: VALID_CUTOFF}
+    labels = None
+    for name, cutoff in pairs.items():
+        part = t.labels(name).select("msno", "is_churn", date_literal(cutoff).alias("cutoff"))
+        labels = part if labels is None else labels.unionByName(part)
+    latest = max(to_date_value(c) for c in pairs.values())
+    return build_snapshot_series(labels, t.payments(until=latest), t.members(), list(pairs.values()))
+
+
 def join_labels_tx(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF) -> DataFrame:
     """Labels ⟕ payment features: one row per label row, features NULL without visible payments."""
     t = Tables(spark, tables_dir)
@@ -145,6 +163,10 @@ FROM j"""
 SNAPSHOT_TRAIN_SQL = snapshot_sql("churn_labels", "2017-01-31")
 SNAPSHOT_VALID_SQL = snapshot_sql("churn_labels_v2", "2017-02-28")
 
+SNAPSHOT_SERIES_SQL = f"""SELECT DATE '2017-01-31' AS cutoff, * FROM ({SNAPSHOT_TRAIN_SQL})
+UNION ALL
+SELECT DATE '2017-02-28' AS cutoff, * FROM ({SNAPSHOT_VALID_SQL})"""
+
 JOIN_LABELS_TX_SQL = f"""WITH {TYPED_PAYMENTS_CTE},
 f AS ({payment_feature_select("transaction_date <= DATE '2017-01-31'")})
 SELECT l.msno, l.is_churn, {", ".join("f." + c for c in PAYMENT_FEATURES)}

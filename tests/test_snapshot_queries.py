@@ -52,3 +52,19 @@ def test_snapshot_ignores_rows_after_cutoff(spark, sf001):
     a = build_snapshot(t.train_labels(), tx, t.members(), "2017-01-31")
     b = build_snapshot(t.train_labels(), tx.unionByName(future), t.members(), "2017-01-31")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_snapshot_series_matches_sql(spark, sf001):
+    assert assert_same(sq.snapshot_series(spark, sf001), sq.SNAPSHOT_SERIES_SQL, sf001) > 0
+
+
+def test_snapshot_series_equals_single_snapshots(spark, sf001):
+    from pyspark.sql import functions as F
+
+    series = sq.snapshot_series(spark, sf001)
+    for fn, cutoff in ((sq.snapshot_train, "2017-01-31"), (sq.snapshot_valid, "2017-02-28")):
+        one = fn(spark, sf001)
+        part = series.where(F.col("cutoff") == F.lit(cutoff).cast("date")).drop("cutoff")
+        assert part.count() == one.count()
+        assert part.exceptAll(one).count() == 0
+        assert one.exceptAll(part).count() == 0
