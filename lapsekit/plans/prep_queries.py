@@ -18,8 +18,15 @@ from lapsekit.operators.prep import (
 )
 
 from lapsekit.plans.context import TRAIN_CUTOFF, VALID_CUTOFF, Tables
-from lapsekit.plans.snapshot_queries import feature_table_nocutoff, snapshot_sql, snapshot_train, snapshot_valid
+from lapsekit.plans.snapshot_queries import (
+    feature_table_nocutoff,
+    snapshot_series,
+    snapshot_sql,
+    snapshot_train,
+    snapshot_valid,
+)
 from lapsekit.plans.listening_queries import LOG_ENRICHED_SQL, LOG_SIMPLE_SQL, LOG_TREND_SQL
+from lapsekit.functions.dates import date_literal
 from lapsekit.session import written_copy
 
 WINDOW_COLUMNS = tuple(f"W{n}_{s}" for n in DEFAULT_WINDOWS for s in WINDOW_SUFFIXES)
@@ -99,10 +106,16 @@ def snapshot_simple_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extended_snapshots(spark: SparkSession, tables_dir: str, variant: str) -> tuple[DataFrame, DataFrame, PrepSpec]:
-    """Train and validation snapshots of a matrix variant and the spec that prepares them."""
+    """Train and validation snapshots of a matrix variant and the spec that prepares them.
+
+    Both base snapshots come from one snapshot series (one scan and one
+    aggregation of the payment table), written once to the shared
+    checkpoint folder; fitting, the projections and the extensions read it.
+    """
     t = Tables(spark, tables_dir)
-    train = snapshot_train(spark, tables_dir)
-    valid = snapshot_valid(spark, tables_dir)
+    series = written_copy(snapshot_series(spark, tables_dir), "snapshot-series")
+    train = series.where(F.col("cutoff") == date_literal(TRAIN_CUTOFF)).drop("cutoff")
+    valid = series.where(F.col("cutoff") == date_literal(VALID_CUTOFF)).drop("cutoff")
     if variant == "base":
         return train, valid, BASE_SPEC
     if variant == "windows":
@@ -121,11 +134,13 @@ def extended_snapshots(spark: SparkSession, tables_dir: str, variant: str) -> tu
 def prepared(spark: SparkSession, tables_dir: str, variant: str = "base") -> tuple[DataFrame, DataFrame, FittedPrep]:
     """Wide train and validation matrices of a variant, prepared with statistics of the train snapshot.
 
-    The training snapshot is written once to the shared checkpoint folder, so
-    fitting (two small actions) and the projection all read that copy.
+    The training snapshot is read from a copy in the shared checkpoint
+    folder, so fitting (two small actions) and the projection do not
+    recompute it.
     """
     train, valid, spec = extended_snapshots(spark, tables_dir, variant)
-    train = written_copy(train, f"snapshot-train-{variant}")
+    if variant != "base":
+        train = written_copy(train, f"snapshot-train-{variant}")
     fitted = fit_prep(train, spec)
     return fitted.transform(train), fitted.transform(valid), fitted
 
