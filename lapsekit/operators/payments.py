@@ -92,6 +92,18 @@ def _distinct_methods(mask: Column) -> Column:
     return F.coalesce(F.bit_count(F.bit_or(mask)), F.lit(0)).cast("bigint")
 
 
+def _with_keys(rows: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """Rows with the order key and the method bit computed once as columns.
+
+    Every "last" feature and every window distinct count uses them; as
+    columns they are evaluated once per row instead of once per aggregate
+    (the md5 of the order key is the costly part).
+    """
+    rows = rows.withColumn("_order", payment_order_key()).withColumn(
+        "_method_bit", method_code_bit(F.col("payment_method_id")))
+    return rows, F.col("_order"), F.col("_method_bit")
+
+
 def cutoff_filter(tx: DataFrame, cutoff) -> DataFrame:
     """Payment rows visible at ``cutoff``: ``transaction_date <= cutoff`` (inclusive)."""
     return day_range(tx, "transaction_date", PAYMENT_DAY_KEY, until=cutoff)
@@ -156,8 +168,7 @@ def payment_features(tx: DataFrame, cutoff=None, windows: Sequence[int] = ()) ->
     rows = tx.filter(F.col("msno").isNotNull())
     if cutoff is not None:
         rows = cutoff_filter(rows, cutoff)
-    order = payment_order_key()
-    bit = method_code_bit(F.col("payment_method_id"))
+    rows, order, bit = _with_keys(rows)
     aggs = _base_aggregates(order, bit)
     for days in windows:
         if cutoff is None:
@@ -182,9 +193,8 @@ def payment_features_at(tx: DataFrame, cutoffs: Sequence) -> DataFrame:
     rows = cutoff_filter(tx.filter(F.col("msno").isNotNull()), latest)
     days = F.array(*[date_literal(c) for c in sorted({to_date_value(c) for c in cutoffs})])
     visible = F.filter(days, lambda c: F.col("transaction_date") <= c)
+    rows, order, bit = _with_keys(rows)
     rows = rows.withColumn("cutoff", F.explode(visible))
-    order = payment_order_key()
-    bit = method_code_bit(F.col("payment_method_id"))
     return rows.groupBy("msno", "cutoff").agg(*_base_aggregates(order, bit))
 
 
@@ -202,8 +212,7 @@ def latest_payment(tx: DataFrame, cutoff) -> DataFrame:
     Every output column comes from the same row: all values are picked with
     ``max_by`` over the same total order key, whose ties are identical rows.
     """
-    rows = cutoff_filter(tx.filter(F.col("msno").isNotNull()), cutoff)
-    order = payment_order_key()
+    rows, order, _bit = _with_keys(cutoff_filter(tx.filter(F.col("msno").isNotNull()), cutoff))
     cols = ("transaction_date", "payment_method_id", "payment_plan_days", "plan_list_price",
             "actual_amount_paid", "is_auto_renew", "is_cancel", "membership_expire_date")
     return rows.groupBy("msno").agg(*[F.max_by(c, order).alias(c) for c in cols])
