@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from lapsekit.llm.numbering import numbered
 from lapsekit.session import written_copy
 
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
+WORDS_AT_ONCE = 200
+WORD_END = "</w>"
 ASCII_BREAKS = re.compile(r"[^ \t\n\r]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -39,6 +41,26 @@ class _Words(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        ends_word = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(ends_word.values()) + 1, bool)
+        self.ends_word[[i for token, i in ends_word.items() if token.endswith(WORD_END)]] = True
+
+    def learn(self, new: list[str]) -> None:
+        """Words of letters alone end with the only word end among their tokens, so many are encoded as one text."""
+        plain, other = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
+        groups = [plain[k:k + WORDS_AT_ONCE] for k in range(0, len(plain), WORDS_AT_ONCE)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(group):  # a letter that turns into several characters when lower-cased
+                other += group
+                continue
+            data, at = ids.tobytes(), 0
+            for word, end in zip(group, (4 * ends).tolist(), strict=True):
+                self[word] = data[at:end]
+                at = end
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # str.split also breaks at \x1c-\x1f, which the tokenizer keeps as characters
@@ -48,8 +70,7 @@ class _Words(dict):
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = list(needed)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        self.learn(new)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
