@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+ROWS_AT_ONCE = 1000
 BYTE_CHARS = {b: 256 + b for b in range(256)}
 
 
@@ -101,7 +102,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = _encoder(*shared.value)
-        for batch in batches:
+        for batch in _slices(batches):
             found = [one.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype="<i4")
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -124,13 +125,20 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", ou
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [b"".join(map(token.__getitem__, ids.tolist())) for ids in _lists(batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, out])
 
     return kept.mapInArrow(decoded, StructType([*kept.schema.fields, StructField(out, BinaryType())]))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that their Python objects take little memory."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
     for k in range(len(column)):
