@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsekit.session import written_copy
+
 PIECE = r"[^.!?\n]{1,64}[.!?]*|[.!?]+"
 IDS_PER_BLOCK_BITS = 6
 KEYS_PER_BLOCK_BITS = 10
+KEYS_AT_ONCE = 1024
 
 
 def tree(text: Column) -> Column:
@@ -52,13 +55,15 @@ def following_keys(keys: DataFrame) -> DataFrame:
     """``key`` and ``next_key``, the next larger of the distinct whole numbers ``key``; after the last comes the first.
 
     Keys are ordered in blocks that span 1,024 numbers, and the blocks by the
-    same rule, so no task orders more than that.
+    same rule until at most 1,024 are left, so no task orders more than that.
     """
-    blocks = keys.withColumn("block", F.shiftright("key", KEYS_PER_BLOCK_BITS))
+    blocks = written_copy(keys.withColumn("block", F.shiftright("key", KEYS_PER_BLOCK_BITS)), "keys")
     firsts = blocks.groupBy("block").agg(F.min("key").alias("first"))
     inside = blocks.withColumn("next_key", F.lead("key").over(Window.partitionBy("block").orderBy("key")))
-    if firsts.limit(2).count() < 2:
-        after = firsts
+    if firsts.limit(KEYS_AT_ONCE + 1).count() <= KEYS_AT_ONCE:
+        every = Window.partitionBy(F.lit(0)).orderBy("block")
+        whole = every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        after = firsts.select("block", F.coalesce(F.lead("first").over(every), F.first("first").over(whole)).alias("first"))
     else:
         order = following_keys(firsts.select(F.col("block").alias("key")))
         after = order.join(firsts, F.col("next_key") == F.col("block")).select(F.col("key").alias("block"), "first")
