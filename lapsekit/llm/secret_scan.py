@@ -70,10 +70,8 @@ def scan(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(w in low for w in SENSITIVE_WORDS):
         for m in CANDIDATE.finditer(text):
-            start, end = m.span(1)
-            known = any(s < end and start < e for _, s, e in found)
-            if not known and re.search("[0-9]", m[1]) and added_bytes(text, start, end) >= NOVEL_BYTES:
-                found.append(("novel", start, end))
+            if re.search("[0-9]", m[1]) and added_bytes(text, *m.span(1)) >= NOVEL_BYTES:
+                found.append(("novel", *m.span(1)))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
