@@ -107,6 +107,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype="<i4")
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
+        one.clear()  # the worker may serve other operators next
 
     return rows.mapInArrow(encoded, f"{id_col} {rows.schema[id_col].dataType.simpleString()}, ids array<int>")
 

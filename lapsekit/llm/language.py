@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 300_000
 UNDETERMINED = "und"
 
 

@@ -107,6 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(doc)), pa.array((start // capacity).astype(np.int32)), pa.array(start), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     [id_col, "piece", "start", "length", "ids"])
+        words.clear()  # the worker may serve other operators next
 
     return rows.mapInArrow(pieces, f"{id_col} {rows.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids binary")
 
