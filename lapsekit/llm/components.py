@@ -33,7 +33,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every node hangs on its
     smallest one.  Each step aggregates before it shuffles and is written to the
-    shared checkpoint folder.  Links of a node to itself don't count; no link:
+    shared checkpoint folder, so that its joins start from plain shuffles, which
+    Spark splits where a node has very many links.  Links of a node to itself don't count; no link:
     no row.
     """
 
@@ -51,9 +52,9 @@ def components(links: DataFrame) -> DataFrame:
     larger, mark = written(larger)
     while mark[0]:
         both = larger.unionByName(larger.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        least = written_copy(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
         outer = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        lowest = outer.groupBy("a").agg(F.min("b").alias("m"))
+        lowest = written_copy(outer.groupBy("a").agg(F.min("b").alias("m")), "lowest")
         inner = outer.join(lowest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         following, new = written(inner.unionByName(lowest.select("a", F.col("m").alias("b"))).where("a != b").distinct())
         if new == mark:
