@@ -2,11 +2,11 @@
 
 All features of one user come out of a single hash aggregation keyed on
 ``msno``: the "last value" features use ``max_by`` over one BIGINT ordering key
-(see :func:`payment_order_key`), the distinct count of payment methods uses a
-64-bit set (``bit_or`` of ``1 << code``), and every look-back window is a
-conditional aggregate in the same pass.  The plan therefore has one shuffle,
+(see :func:`payment_order_key`), payment methods are counted from the set of a
+user's codes, and every look-back window is a conditional aggregate in the same
+pass.  The plan therefore has one shuffle,
 partial (map-side) aggregation before it -- which also absorbs hot users with
-very many rows -- and no sort.
+very many rows.
 """
 
 from __future__ import annotations
@@ -54,17 +54,15 @@ WINDOW_SUFFIXES = (
 #: Default look-back windows in days.
 DEFAULT_WINDOWS = (15, 30, 60, 90)
 
-#: Largest payment-method code the 64-bit distinct set can hold.
-MAX_METHOD_CODE = 63
-
-_TIE_BITS = 47
-_TIE_MASK_SHIFT = 1  # 48 hex bits of md5 shifted right once -> 47 bits
+#: Bits of the order key left for ties; the day of any yyyyMMdd integer fits above them.
+_TIE_BITS = 36
+_TIE_MASK_SHIFT = 12  # of 48 md5 bits
 
 
 def payment_order_key(date_col: str = "transaction_date") -> Column:
     """A total BIGINT order of payment rows: day first, then a row-content hash.
 
-    ``unix_date(day) * 2^47 + h`` where ``h`` is the top 47 bits of the md5 of
+    ``unix_date(day) * 2^36 + h`` where ``h`` is the top 36 bits of the md5 of
     the row's values.  Rows on the same day are ordered by content, so the
     choice among same-day rows is the same on every run and every partitioning
     (identical rows have identical values, so their order does not matter).
@@ -81,27 +79,13 @@ def _last_non_null(col: str, order: Column) -> Column:
     return F.max_by(c, F.when(c.isNotNull(), order))
 
 
-def method_code_bit(code: Column) -> Column:
-    """``1 << code`` for a payment-method code; codes outside 0..63 stop the job with an error."""
-    return F.when(code.isNull(), F.lit(None).cast("bigint")).when(
-        (code >= 0) & (code <= MAX_METHOD_CODE), F.call_function("shiftleft", F.lit(1).cast("bigint"), code)
-    ).otherwise(F.raise_error(F.lit("payment_method_id outside 0..63")).cast("bigint"))
-
-
-def _distinct_methods(mask: Column) -> Column:
-    return F.coalesce(F.bit_count(F.bit_or(mask)), F.lit(0)).cast("bigint")
+def _distinct_methods(code: Column) -> Column:
+    return F.size(F.collect_set(code)).cast("bigint")
 
 
-def _with_keys(rows: DataFrame) -> tuple[DataFrame, Column, Column]:
-    """Rows with the order key and the method bit computed once as columns.
-
-    Every "last" feature and every window distinct count uses them; as
-    columns they are evaluated once per row instead of once per aggregate
-    (the md5 of the order key is the costly part).
-    """
-    rows = rows.withColumn("_order", payment_order_key()).withColumn(
-        "_method_bit", method_code_bit(F.col("payment_method_id")))
-    return rows, F.col("_order"), F.col("_method_bit")
+def _with_order(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """Rows with the order key computed once per row instead of once per "last" feature."""
+    return rows.withColumn("_order", payment_order_key()), F.col("_order")
 
 
 def cutoff_filter(tx: DataFrame, cutoff) -> DataFrame:
@@ -109,9 +93,9 @@ def cutoff_filter(tx: DataFrame, cutoff) -> DataFrame:
     return day_range(tx, "transaction_date", PAYMENT_DAY_KEY, until=cutoff)
 
 
-def _base_aggregates(order: Column, bit: Column) -> list[Column]:
+def _base_aggregates(order: Column) -> list[Column]:
     aggs = [
-        _distinct_methods(bit).alias("PAYMENT_METHOD_ID_NUNIQUE"),
+        _distinct_methods(F.col("payment_method_id")).alias("PAYMENT_METHOD_ID_NUNIQUE"),
         _last_non_null("payment_method_id", order).alias("PAYMENT_METHOD_ID_LAST"),
     ]
     for col, typ in MEAN_LAST_COLUMNS:
@@ -128,7 +112,7 @@ def _base_aggregates(order: Column, bit: Column) -> list[Column]:
     return aggs
 
 
-def _window_aggregates(days: int, in_window: Column, bit: Column, null_when_empty: bool) -> list[Column]:
+def _window_aggregates(days: int, in_window: Column, null_when_empty: bool) -> list[Column]:
     p = f"W{days}_"
 
     def w(col: str) -> Column:
@@ -136,7 +120,7 @@ def _window_aggregates(days: int, in_window: Column, bit: Column, null_when_empt
 
     n_rows = F.count_if(in_window)
     aggs = {
-        "PAYMENT_METHOD_ID_NUNIQUE": _distinct_methods(F.when(in_window, bit)),
+        "PAYMENT_METHOD_ID_NUNIQUE": _distinct_methods(w("payment_method_id")),
         "PAYMENT_PLAN_DAYS_MEAN": F.avg(w("payment_plan_days")),
         "PLAN_LIST_PRICE_MEAN": F.avg(w("plan_list_price")),
         "ACTUAL_AMOUNT_PAID_MEAN": F.avg(w("actual_amount_paid")),
@@ -168,13 +152,13 @@ def payment_features(tx: DataFrame, cutoff=None, windows: Sequence[int] = ()) ->
     rows = tx.filter(F.col("msno").isNotNull())
     if cutoff is not None:
         rows = cutoff_filter(rows, cutoff)
-    rows, order, bit = _with_keys(rows)
-    aggs = _base_aggregates(order, bit)
+    rows, order = _with_order(rows)
+    aggs = _base_aggregates(order)
     for days in windows:
         if cutoff is None:
             raise ValueError("look-back windows need a cutoff")
         in_window = F.col("transaction_date") > date_literal(shift_days(cutoff, -days))
-        aggs += _window_aggregates(days, in_window, bit, null_when_empty=True)
+        aggs += _window_aggregates(days, in_window, null_when_empty=True)
     return rows.groupBy("msno").agg(*aggs)
 
 
@@ -193,17 +177,16 @@ def payment_features_at(tx: DataFrame, cutoffs: Sequence) -> DataFrame:
     rows = cutoff_filter(tx.filter(F.col("msno").isNotNull()), latest)
     days = F.array(*[date_literal(c) for c in sorted({to_date_value(c) for c in cutoffs})])
     visible = F.filter(days, lambda c: F.col("transaction_date") <= c)
-    rows, order, bit = _with_keys(rows)
+    rows, order = _with_order(rows)
     rows = rows.withColumn("cutoff", F.explode(visible))
-    return rows.groupBy("msno", "cutoff").agg(*_base_aggregates(order, bit))
+    return rows.groupBy("msno", "cutoff").agg(*_base_aggregates(order))
 
 
 def window_features(tx: DataFrame, cutoff, days: int) -> DataFrame:
     """The eight ``W{days}_`` features over ``(cutoff - days, cutoff]``; users without rows there are absent."""
     rows = day_range(tx.filter(F.col("msno").isNotNull()), "transaction_date", PAYMENT_DAY_KEY,
                      until=cutoff, after=shift_days(cutoff, -days))
-    bit = method_code_bit(F.col("payment_method_id"))
-    return rows.groupBy("msno").agg(*_window_aggregates(days, F.lit(True), bit, null_when_empty=False))
+    return rows.groupBy("msno").agg(*_window_aggregates(days, F.lit(True), null_when_empty=False))
 
 
 def latest_payment(tx: DataFrame, cutoff) -> DataFrame:
@@ -212,7 +195,7 @@ def latest_payment(tx: DataFrame, cutoff) -> DataFrame:
     Every output column comes from the same row: all values are picked with
     ``max_by`` over the same total order key, whose ties are identical rows.
     """
-    rows, order, _bit = _with_keys(cutoff_filter(tx.filter(F.col("msno").isNotNull()), cutoff))
+    rows, order = _with_order(cutoff_filter(tx.filter(F.col("msno").isNotNull()), cutoff))
     cols = ("transaction_date", "payment_method_id", "payment_plan_days", "plan_list_price",
             "actual_amount_paid", "is_auto_renew", "is_cancel", "membership_expire_date")
     return rows.groupBy("msno").agg(*[F.max_by(c, order).alias(c) for c in cols])

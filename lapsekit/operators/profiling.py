@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit.operators.ranking import running_sums
+from lapsekit.session import written_copy
 
 #: Quantile levels of the numeric summary.
 SUMMARY_QUANTILES = (0.05, 0.10, 0.20, 0.30, 0.40, 0.50, 0.60, 0.70, 0.80, 0.90, 0.95, 0.99)
@@ -135,16 +136,18 @@ def numeric_summary(df: DataFrame, table_name: str, cols: Sequence[str],
 
     Quantile ``q`` sits at position ``q * (count - 1)`` of the sorted non-null
     values; the two order statistics around it are found from counts per
-    distinct value and their running sums in value order.
+    distinct value and their running sums in value order.  A column without
+    values has count 0 and nothing else.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
-    ])).alias("p")).select("p.column_name", "p.v").where(F.col("v").isNotNull())
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("count"), F.avg("v").alias("mean"),
+    ])).alias("p")).select("p.column_name", "p.v")
+    per_value = written_copy(long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")), "value-counts")
+    names_of = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    moments = names_of.join(long, "column_name", "left").groupBy("column_name").agg(
+        F.count("v").cast("bigint").alias("count"), F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
-    per_value = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
-    cum = running_sums(per_value, ["column_name"], "v", ["c"])
+    cum = running_sums(per_value.where(F.col("v").isNotNull()), ["column_name"], "v", ["c"])
     # order statistics needed: floor and ceil of q*(count-1) for each q, 0-based
     qs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(q)).alias("q")) for i, q in enumerate(quantiles)])
     targets = moments.select("column_name", "count", F.explode(qs).alias("t")).select("column_name", "count", F.col("t.i").alias("i"), F.col("t.q").alias("q"))

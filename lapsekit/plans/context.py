@@ -34,8 +34,8 @@ class Tables:
     def payments(self, until=None, after=None) -> DataFrame:
         return typed_payments(self.raw("payment_txns"), until=until, after=after)
 
-    def logs(self, until=None, after=None) -> DataFrame:
-        return typed_logs(self.raw("listening_logs"), until=until, after=after)
+    def logs(self, until=None, after=None, undated: bool = False) -> DataFrame:
+        return typed_logs(self.raw("listening_logs"), until=until, after=after, undated=undated)
 
     def members(self) -> DataFrame:
         return typed_members(self.raw("subscribers"))

@@ -39,7 +39,7 @@ def log_windows_5(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF) ->
 
 def log_simple(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF) -> DataFrame:
     """30-day row count, active flag and recency of every user with any log row."""
-    return lo.log_simple(Tables(spark, tables_dir).logs(), cutoff)
+    return lo.log_simple(Tables(spark, tables_dir).logs(undated=True), cutoff)
 
 
 def log_trend(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF) -> DataFrame:
@@ -144,7 +144,7 @@ LOG_SIMPLE_SQL = f"""WITH {TYPED_LOGS_CTE}
 SELECT msno, CAST(COUNT(*) FILTER (WHERE date <= {C} AND date > {C} - INTERVAL 30 DAY) AS BIGINT) AS LOG_DAYS_30,
   CAST(COUNT(*) FILTER (WHERE date <= {C} AND date > {C} - INTERVAL 30 DAY) > 0 AS INT) AS HAS_LOG_LAST_30,
   CAST(date_diff('day', MAX(date) FILTER (WHERE date <= {C}), {C}) AS INT) AS LOG_RECENCY_DAYS
-FROM logs WHERE date IS NOT NULL GROUP BY msno"""
+FROM logs GROUP BY msno"""
 
 LOG_HISTORY_FLAGS_SQL = f"""WITH {TYPED_LOGS_CTE},
 a AS (SELECT msno, COUNT(*) FILTER (WHERE date > {C} - INTERVAL 90 DAY) AS n90,

@@ -74,7 +74,7 @@ def fit_score(m: Matrices, settings: mdl.BoosterSettings, weighted: bool = False
     if weighted:
         train = mdl.with_class_weight(train, mdl.negative_positive_ratio(train))
         weight_col = "weight"
-    model = mdl.booster(settings, seed, weight_col).fit(train)
+    model = mdl.booster(settings, seed, weight_col).fit(mdl.sized(train))
     return model, mdl.score(model, m.valid)
 
 
@@ -112,30 +112,10 @@ def _with_folds(train: DataFrame, k: int = 3, seed: int = SEED) -> DataFrame:
     return _stable(stratified_folds(train, "is_churn", k, seed))
 
 
-#: Search results of this process, keyed by the input files they were computed from.
-_SEARCHES: dict[tuple, tuple] = {}
-
-
-def _input_fingerprint(tables_dir: str) -> tuple:
-    out = []
-    for name in ("churn_labels", "churn_labels_v2", "payment_txns", "subscribers"):
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        st = os.stat(path) if os.path.exists(path) else None
-        out.append((os.path.abspath(path), st.st_mtime_ns if st else None, st.st_size if st else None))
-    return tuple(out)
-
-
-def random_search_run(m: Matrices, n_draws: int = 18, seed: int = SEED, parallelism: int = 8,
-                      tables_dir: str | None = None):
-    """The randomised search; with ``tables_dir`` its result is reused for unchanged inputs in this process."""
-    key = (_input_fingerprint(tables_dir), n_draws, seed) if tables_dir and "://" not in tables_dir else None
-    if key is not None and key in _SEARCHES:
-        return _SEARCHES[key]
+def random_search_run(m: Matrices, n_draws: int = 18, seed: int = SEED, parallelism: int = 8):
+    """Settings, their losses, the best one's index and its model refit on all training rows."""
     settings = mdl.draw_settings(n_draws, seed)
-    losses, best, model = mdl.cross_validate(_with_folds(m.train), settings, "fold", seed, parallelism)
-    if key is not None:
-        _SEARCHES[key] = (settings, losses, best, model)
-    return settings, losses, best, model
+    return settings, *mdl.cross_validate(_with_folds(m.train), settings, "fold", seed, parallelism)
 
 
 def _search_table(spark: SparkSession, settings, losses, best, index_name: str) -> DataFrame:
@@ -146,24 +126,34 @@ def _search_table(spark: SparkSession, settings, losses, best, index_name: str)
 def random_search(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """18 seeded draws x 3 stratified folds by mean log-loss; the best setting refit and persisted."""
     m = matrices(spark, tables_dir)
-    settings, losses, best, model = random_search_run(m, tables_dir=tables_dir)
+    settings, losses, best, model = random_search_run(m)
     model.write().overwrite().save(os.path.join(_out_dir(spark, model_dir, "random-search"), "model"))
     return _search_table(spark, settings, losses, best, "draw")
 
 
-def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """16-point grid x 3 folds by mean log-loss; the chosen point refit on all training rows."""
+def grid_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """16-point grid x 3 folds by mean log-loss; the chosen point refit on all training rows and scored on validation."""
     m = matrices(spark, tables_dir)
     settings = mdl.grid_settings()
-    losses, best, _model = mdl.cross_validate(_with_folds(m.train), settings, "fold", SEED, 8)
+    losses, best, model = mdl.cross_validate(_with_folds(m.train), settings, "fold", SEED, 8)
+    write_table(mdl.score(model, m.valid), f"{_out_dir(spark, out_dir, 'grid-search')}/scores")
     return _search_table(spark, settings, losses, best, "point")
 
 
-def gbt_importance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ranked gain-share importances of the booster refit by the random search; also written as CSV."""
+def tuned_model(spark: SparkSession, tables_dir: str, model_path: str | None):
+    """The model saved under ``model_path`` with its preparation, or one trained now with the tuned settings."""
+    if model_path:
+        return load_model(spark, model_path)
     m = matrices(spark, tables_dir)
-    _s, _l, _b, model = random_search_run(m, tables_dir=tables_dir)
-    table = importance_table(spark, model, m.features)
+    path = _out_dir(spark, None, "tuned-model")
+    save_model(mdl.booster(mdl.TUNED, SEED).fit(mdl.sized(m.train)), m.prep, path)
+    return load_model(spark, path)
+
+
+def gbt_importance(spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Ranked gain-share importances of the tuned booster (see :func:`tuned_model`); also written as CSV."""
+    model, prep = tuned_model(spark, tables_dir, model_path)
+    table = importance_table(spark, model, prep.features())
     write_csv(table, os.path.join(_out_dir(spark, out_dir, "importance"), "feature_importance"))
     return table
 
@@ -191,7 +181,7 @@ def final_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write_table(valid_snap, os.path.join(out, "snapshot_valid"))
     m = matrices(spark, tables_dir)
     _base_model, base_scored = fit_score(m, mdl.BASELINE)
-    settings, losses, best, tuned = random_search_run(m, tables_dir=tables_dir)
+    settings, losses, best, tuned = random_search_run(m)
     save_model(tuned, m.prep, os.path.join(out, "tuned_model"))
     tuned_scored = _stable(mdl.score(tuned, m.valid))
     metrics = validation_metrics(base_scored, "baseline").unionByName(validation_metrics(tuned_scored, "tuned"))
@@ -236,20 +226,13 @@ def load_model(spark: SparkSession, path: str):
 
 def batch_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                   out_dir: str | None = None) -> DataFrame:
-    """Score the validation snapshot with a persisted model and its fitted preparation; write the scores.
-
-    Without ``model_path`` the production run is executed first and its tuned model is used.
-    """
-    if model_path is None:
-        run = _out_dir(spark, None, "final-model")
-        final_model_job(spark, tables_dir, run)
-        model_path = os.path.join(run, "tuned_model")
-    model, prep = load_model(spark, model_path)
+    """Score the validation snapshot with a persisted model (see :func:`tuned_model`) and its preparation; write the scores."""
+    model, prep = tuned_model(spark, tables_dir, model_path)
     _train, valid, _spec = extended_snapshots(spark, tables_dir, "base")
-    data = mdl.assemble(prep.transform(valid), prep.features())
-    scored = mdl.score(model, data)
-    write_table(scored, os.path.join(_out_dir(spark, out_dir, "batch-scores"), "scores"))
-    return scored
+    scored = mdl.score(model, mdl.assemble(prep.transform(valid), prep.features()))
+    path = os.path.join(_out_dir(spark, out_dir, "batch-scores"), "scores")
+    write_table(scored, path)
+    return spark.read.parquet(path)
 
 
 def ensemble_job(spark: SparkSession, tables_dir: str) -> DataFrame:

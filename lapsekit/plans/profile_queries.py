@@ -179,21 +179,21 @@ def key_union(spark: SparkSession, tables_dir: str) -> DataFrame:
         "msno", *PRESENCE_FLAGS.values())
 
 
-#: Missing-value flags and the column whose NULLs each one describes.
+#: Flag, checked column, and the condition that must hold on both or neither side.
 FLAG_CHECKS = (
-    ("NEW_NO_TRANSACTION", "TRANSACTION_DATE_MAX"),
-    ("NEW_NO_MEMBER_INFO", "registration_init_time"),
-    ("NEW_GENDER_MISSING", "gender"),
-    ("NEW_NO_TRANSACTION", "NEW_IS_DISCOUNT_USER"),
+    ("NEW_NO_TRANSACTION", "TRANSACTION_DATE_MAX", "(NEW_NO_TRANSACTION = 1) <> (TRANSACTION_DATE_MAX IS NULL)"),
+    ("NEW_NO_MEMBER_INFO", "registration_init_time", "(NEW_NO_MEMBER_INFO = 1) <> (registration_init_time IS NULL)"),
+    ("NEW_GENDER_MISSING", "gender", "(NEW_GENDER_MISSING = 1) <> (gender IS NULL)"),
+    ("NEW_IS_DISCOUNT_USER", "NEW_NO_TRANSACTION", "(NEW_IS_DISCOUNT_USER IS NULL) <> (NEW_NO_TRANSACTION = 1)"),
 )
 
 
 def null_pattern_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (flag, column): rows where ``flag = 1`` disagrees with the column being NULL."""
+    """Per (flag, column): rows where the flag disagrees with the column it describes."""
     snap = snapshot_train(spark, tables_dir)
-    wide = snap.agg(*[F.count_if((F.col(f) == 1) != F.col(c).isNull()).alias(f"{f}::{c}") for f, c in FLAG_CHECKS])
+    wide = snap.agg(*[F.count_if(F.expr(differs)).alias(f"{f}::{c}") for f, c, differs in FLAG_CHECKS])
     rows = F.array(*[F.struct(F.lit(f).alias("flag"), F.lit(c).alias("checked_column"),
-                              F.col(f"{f}::{c}").cast("bigint").alias("mismatches")) for f, c in FLAG_CHECKS])
+                              F.col(f"{f}::{c}").cast("bigint").alias("mismatches")) for f, c, _ in FLAG_CHECKS])
     return wide.select(F.explode(rows).alias("r")).select("r.*").withColumn("holds", F.col("mismatches") == 0)
 
 
@@ -311,5 +311,5 @@ FROM k WHERE msno IS NOT NULL GROUP BY msno"""
 
 NULL_PATTERN_CHECK_SQL = f"""WITH s AS ({SNAPSHOT_TRAIN_SQL})
 {" UNION ALL ".join(
-    f"SELECT '{f}' AS flag, '{c}' AS checked_column, CAST(COUNT(*) FILTER (WHERE ({f} = 1) <> ({c} IS NULL)) AS BIGINT) AS mismatches, "
-    f"COUNT(*) FILTER (WHERE ({f} = 1) <> ({c} IS NULL)) = 0 AS holds FROM s" for f, c in FLAG_CHECKS)}"""
+    f"SELECT '{f}' AS flag, '{c}' AS checked_column, CAST(COUNT(*) FILTER (WHERE {differs}) AS BIGINT) AS mismatches, "
+    f"COUNT(*) FILTER (WHERE {differs}) = 0 AS holds FROM s" for f, c, differs in FLAG_CHECKS)}"""

@@ -17,9 +17,9 @@ tx AS (
   FROM payment_txns WHERE msno IS NOT NULL
 ),
 txo AS (
-  SELECT *, date_diff('day', DATE '1970-01-01', transaction_date) * 140737488355328
+  SELECT *, date_diff('day', DATE '1970-01-01', transaction_date) * 68719476736
             + (('0x' || substr(md5(concat_ws('|', msno, payment_method_id, payment_plan_days, plan_list_price,
-                 actual_amount_paid, is_auto_renew, is_cancel, transaction_date, membership_expire_date)), 1, 12))::BIGINT >> 1) AS ord
+                 actual_amount_paid, is_auto_renew, is_cancel, transaction_date, membership_expire_date)), 1, 12))::BIGINT >> 12) AS ord
   FROM tx WHERE transaction_date IS NOT NULL
 )"""
 

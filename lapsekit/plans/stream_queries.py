@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,12 @@ from lapsekit.session import checkpoint_dir
 from lapsekit.streaming.log_totals import read_latest_totals, run_log_totals_stream
 
 
-def stream_log_totals(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF) -> DataFrame:
-    """Run the totals stream over the log files present now and return the resulting totals."""
-    base = os.path.join(checkpoint_dir(spark), f"stream-log-totals-{uuid.uuid4().hex}")
-    q = run_log_totals_stream(spark, tables_dir, os.path.join(base, "out"), cutoff,
-                              checkpoint=os.path.join(base, "checkpoint"), file_glob="listening_logs*")
-    q.awaitTermination()
-    return read_latest_totals(spark, os.path.join(base, "out"))
+def stream_log_totals(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """Run the totals stream over the log files present now and return the resulting totals.
+
+    With an ``out_dir`` of an earlier run, only files that arrived since are read:
+    progress is kept there beside the totals.
+    """
+    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-log-totals-{uuid.uuid4().hex}"
+    run_log_totals_stream(spark, f"{tables_dir}/listening_logs.parquet", f"{out_dir}/totals", cutoff, checkpoint=f"{out_dir}/progress").awaitTermination()
+    return read_latest_totals(spark, f"{out_dir}/totals")

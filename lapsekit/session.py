@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -29,18 +28,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lapse
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a shared folder every executor can reach.
-    Only when it is unset (a local run) a fresh temporary folder is taken and
-    recorded in the session.
+    Every executor must reach it, so a cluster session without that setting is an
+    error.  A local session without it gets one fresh temporary folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="lapsekit-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsekit-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def written_copy(df: DataFrame, label: str = "table") -> DataFrame:
@@ -52,6 +53,6 @@ def written_copy(df: DataFrame, label: str = "table") -> DataFrame:
     cache computes its input twice).
     """
     root = checkpoint_dir(df.sparkSession)
-    path = os.path.join(root, f"{label}-{uuid.uuid4().hex}")
+    path = f"{root}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

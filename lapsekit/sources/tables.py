@@ -126,14 +126,16 @@ def typed_payments(raw: DataFrame, until=None, after=None) -> DataFrame:
     return _date_bounds(df, "transaction_date", until, after)
 
 
-def typed_logs(raw: DataFrame, until=None, after=None) -> DataFrame:
+def typed_logs(raw: DataFrame, until=None, after=None, undated: bool = False) -> DataFrame:
     """Typed daily listening rows: DATE ``date``; counters and seconds unchanged.
 
     The raw integer day is kept as ``log_day_key`` for filters that reach the scan.
+    Rows whose day can't be read are left out unless ``undated``; they have no ``date``.
     """
     df = _int_date_bounds(raw.filter(F.col("msno").isNotNull()), "date", until, after)
     df = df.withColumn(LOG_DAY_KEY, F.col("date")).withColumn("date", parse_yyyymmdd("date"))
-    df = df.filter(F.col("date").isNotNull())
+    if not undated:
+        df = df.filter(F.col("date").isNotNull())
     return _date_bounds(df, "date", until, after)
 
 
@@ -147,8 +149,3 @@ def typed_members(raw: DataFrame) -> DataFrame:
 def typed_labels(raw: DataFrame) -> DataFrame:
     """Label rows as they are (key and 0/1 label)."""
     return raw.select("msno", F.col("is_churn").cast("int").alias("is_churn"))
-
-
-def window_start(cutoff, days: int):
-    """Exclusive lower bound of the look-back window ``(cutoff - days, cutoff]``."""
-    return shift_days(cutoff, -days)

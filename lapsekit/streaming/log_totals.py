@@ -1,24 +1,23 @@
 """Per-user listening totals maintained as log files arrive.
 
-The stream reads raw log files with the declared schema (file source,
-``maxFilesPerTrigger`` bounds each micro-batch), types them, keeps rows dated
-on or before the cutoff and keeps per-user running totals in the state
-store: row count, first/last day and four sums -- all of them merge by
-addition or max/min, so the streaming result equals the batch aggregation
-over the same rows.  Rows have no event-time order that would bound
-lateness, so there is no watermark: state is keyed by user and a late row
-simply updates its user's totals.
+The stream reads raw log files with the declared schema (file source), types
+them, keeps rows dated on or before the cutoff and keeps per-user running
+totals in the state store: row count, first/last day and four sums -- all of
+them merge by addition or max/min, so the streaming result equals the batch
+aggregation over the same rows.  Rows have no event-time order that would
+bound lateness, so there is no watermark: state is keyed by user and a late
+row simply updates its user's totals.
 
 Progress lives in the checkpoint folder: after a stop, restarting with the
 same checkpoint resumes at the first unprocessed file without losing or
-double counting rows.  Every micro-batch writes the full totals table into
-its own ``batch=<id>`` folder (a replayed batch rewrites the same folder
-with the same content); :func:`read_latest_totals` reads the newest one.
+double counting rows.  Every micro-batch writes the new totals of the users
+that it changed into its own ``batch=<id>`` folder (a replayed batch rewrites
+the same folder with the same content); :func:`read_latest_totals` takes each
+user's newest row.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,39 +29,36 @@ from lapsekit.session import checkpoint_dir
 from lapsekit.sources.tables import RAW_SCHEMAS, typed_logs
 
 
-def streaming_log_totals(spark: SparkSession, source_dir: str, cutoff, file_glob: str | None = None,
-                         max_files_per_trigger: int = 1) -> DataFrame:
-    """The streaming aggregation (not started) over raw log files in ``source_dir``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["listening_logs"]).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    raw = reader.parquet(source_dir)
+def streaming_log_totals(spark: SparkSession, source: str, cutoff, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The streaming aggregation (not started) over the raw log files of ``source``.
+
+    ``source`` is one file or a folder; files in folders below it count too.
+    """
+    raw = (
+        spark.readStream.schema(RAW_SCHEMAS["listening_logs"]).option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true").parquet(source)
+    )
     rows = typed_logs(raw).where(F.col("date") <= F.lit(str(cutoff)).cast("date"))
     return rows.groupBy("msno").agg(*running_total_aggregates())
 
 
 def _writer(out_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id:012d}"))
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
     return write_batch
 
 
-def run_log_totals_stream(spark: SparkSession, source_dir: str, out_dir: str, cutoff,
-                          checkpoint: str | None = None, file_glob: str | None = None,
-                          max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+def run_log_totals_stream(spark: SparkSession, source: str, out_dir: str, cutoff, checkpoint: str | None = None,
+                          max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Start the totals stream writing to ``out_dir``; with ``available_now`` it stops after the files present."""
-    if checkpoint is None:
-        checkpoint = os.path.join(checkpoint_dir(spark), f"log-totals-{uuid.uuid4().hex}")
-    agg = streaming_log_totals(spark, source_dir, cutoff, file_glob, max_files_per_trigger)
-    w = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_writer(out_dir))
+    checkpoint = checkpoint or f"{checkpoint_dir(spark)}/log-totals-{uuid.uuid4().hex}"
+    agg = streaming_log_totals(spark, source, cutoff, max_files_per_trigger)
+    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_writer(out_dir))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
 def read_latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The totals written by the newest completed micro-batch."""
-    batches = sorted(d for d in os.listdir(out_dir) if d.startswith("batch=")
-                     and os.path.exists(os.path.join(out_dir, d, "_SUCCESS")))
-    if not batches:
-        raise FileNotFoundError(f"no completed batch under {out_dir}")
-    return spark.read.parquet(os.path.join(out_dir, batches[-1])).select("msno", *RUNNING_TOTAL_COLUMNS)
+    """Each user's totals as of the newest micro-batch that changed them."""
+    newest = F.max_by(F.struct(*RUNNING_TOTAL_COLUMNS), F.col("batch")).alias("t")
+    return spark.read.parquet(out_dir).groupBy("msno").agg(newest).select("msno", "t.*")
