@@ -228,3 +228,19 @@ def top_features(importances: DataFrame, n: int = 20, feature: str = "feature",
     top = importances.orderBy(F.col(importance).desc(), F.col(feature).asc()).limit(n)
     w = Window.orderBy(F.col(importance).asc(), F.col(feature).desc())
     return top.withColumn("position", F.row_number().over(w))
+
+
+def calibration_bins(df: DataFrame, y: str, p: str, bins: int = 10) -> DataFrame:
+    """Mean score against observed rate in bins of the score's rank; equal scores share a bin.
+
+    With ``r`` of ``N`` rows scoring strictly lower, a row is in bin ``1 + floor(bins * r / N)``.
+    Rows without a score are left out.
+    """
+    scores = df.where(F.col(p).isNotNull()).groupBy(F.col(p).cast("double").alias("p")).agg(F.count("*").alias("n"), F.sum(y).alias("ones"))
+    ranked = running_sums(scores.withColumn("all", F.lit(1)), ["all"], "p", ["n"])
+    total = scores.agg(F.sum("n").alias("total"))
+    lower = F.col("cum_n") - F.col("n")
+    placed = ranked.crossJoin(F.broadcast(total)).withColumn("bin", (1 + F.floor(bins * lower / F.col("total"))).cast("int"))
+    return placed.groupBy("bin").agg(
+        F.sum("n").alias("n"), F.min("p").alias("min_score"), F.max("p").alias("max_score"),
+        (F.sum(F.col("p") * F.col("n")) / F.sum("n")).alias("mean_score"), (F.sum("ones") / F.sum("n")).alias("churn_rate"))
