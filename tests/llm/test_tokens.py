@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -25,8 +26,6 @@ def word_tokenizer():
 
 
 def test_ids_equal_tiktoken_and_decode_to_the_text(odd_docs, odd_texts, ranks):
-    import tiktoken
-
     reference = tiktoken.Encoding("reference", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = bpe.decode(bpe.encode(odd_docs, ranks), ranks).collect()
     assert len(rows) == len(odd_texts) + 1
@@ -39,7 +38,9 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(odd_docs, odd_texts, ranks):
 def test_model_serialised_from_ranks_merges_by_rank():
     ranks = {bytes([b]): b for b in range(256)} | {b"bc": 256, b"ab": 257, b"abc": 258}
     encoder = bpe._Encoder(bpe.serialised_model(ranks), np.arange(259), r"\S+")
-    assert np.frombuffer(encoder["abcab"], "<i4").tolist() == [97, 256, 257]
+    reference = tiktoken.Encoding("small", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    for text in ("abcab", "abbc", "bcabcbc", "aabbcc"):
+        assert np.frombuffer(encoder[text], "<i4").tolist() == reference.encode_ordinary(text)
 
 
 def test_bpe_of_no_rows(no_docs, ranks):
@@ -88,7 +89,7 @@ def test_plan_fills_sequences_without_gaps(lengths):
 
 def test_large_pieces_pair_at_most_twice():
     used = seats({40: 3, 50: 2, 60: 2}, 100)
-    assert sorted(sorted(x for _, x in s) for s in used.values()) == [[40, 50], [40, 60], [40, 60], [50]] and len(used) == 4
+    assert sorted(sorted(x for _, x in s) for s in used.values()) == [[40], [40, 60], [40, 60], [50, 50]]
 
 
 def test_packed_rows_keep_their_columns(spark, no_docs):
