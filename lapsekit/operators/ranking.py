@@ -50,9 +50,16 @@ def range_index(order_col: str, cuts: list, descending: bool = False) -> Column:
     """Index of the range holding the row: number of cut points at or below its value."""
     if not cuts:
         return F.lit(0)
-    arr = F.array(*[F.lit(c) for c in cuts])
     key = F.col(order_col).cast("double") if isinstance(cuts[0], float) else F.col(order_col)
-    idx = F.size(F.filter(arr, lambda c: c <= key))
+
+    def place(low: int, high: int) -> Column:
+        """Binary search: the index lies from ``low`` to ``high``."""
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(key < F.lit(cuts[middle]), place(low, middle)).otherwise(place(middle + 1, high))
+
+    idx = F.when(key.isNull(), 0).otherwise(place(0, len(cuts)))
     return (F.lit(len(cuts)) - idx) if descending else idx
 
 
