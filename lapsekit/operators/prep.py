@@ -11,6 +11,7 @@ and costs no shuffle.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,8 @@ class PrepSpec:
 
     ``zero_flags`` are ``(name, source)`` pairs: ``name`` is 1 when ``source``
     is 0 after filling.  ``null_flags`` are ``(name, source)`` pairs: ``name``
-    is 1 when ``source`` is NULL before filling.
+    is 1 when ``source`` is NULL before filling.  A column listed twice is an
+    error.
     """
 
     zero_fill: tuple[str, ...] = PAYMENT_ZERO_FILL + GAP_ZERO_FILL
@@ -54,6 +56,12 @@ class PrepSpec:
     null_flags: tuple[tuple[str, str], ...] = ()
     categorical: tuple[str, ...] = CATEGORICAL
 
+    def __post_init__(self):
+        listed = Counter([*self.zero_fill, *self.median_fill, *self.keep, *self.max_plus_one_fill, *self.categorical])
+        twice = [c for c, n in listed.items() if n > 1]
+        if twice:
+            raise ValueError(f"columns with more than one role: {', '.join(twice)}")
+
     def extend(self, zero_fill=(), keep=(), max_plus_one_fill=(), zero_flags=(), null_flags=()) -> "PrepSpec":
         return PrepSpec(
             zero_fill=self.zero_fill + tuple(zero_fill),

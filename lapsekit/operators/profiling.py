@@ -10,6 +10,7 @@ ever holds all values of a column.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -130,6 +131,27 @@ def column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20) -> DataFrame
                        ((~is_text) & (nd < cat_th)).alias("num_but_cat"))
 
 
+def column_role_check(df: DataFrame, roles: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Whether each column is listed in exactly one of the ``roles``, beside the role that its values suggest.
+
+    One row per column of ``df`` or of a list.  ``status`` is ``overlap`` for a
+    column listed more than once, ``missing`` for one that ``df`` lacks,
+    ``unlisted`` for one in no list, else ``ok``.
+    """
+    listed = Counter(c for columns in roles.values() for c in columns)
+
+    def status(name: str) -> str:
+        if listed[name] > 1:
+            return "overlap"
+        if name not in df.columns:
+            return "missing"
+        return "ok" if listed[name] else "unlisted"
+
+    names = dict.fromkeys([*df.columns, *listed])
+    checked = df.sparkSession.createDataFrame([(n, listed[n], status(n)) for n in names], "column_name string, n_listed int, status string")
+    return checked.join(column_roles(df).select("column_name", F.col("role").alias("inferred_role")), "column_name", "left")
+
+
 def numeric_summary(df: DataFrame, table_name: str, cols: Sequence[str],
                     quantiles: Sequence[float] = SUMMARY_QUANTILES) -> DataFrame:
     """count, mean, sample std, min, max and exact linear-interpolated quantiles per column.

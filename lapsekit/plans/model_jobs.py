@@ -30,6 +30,7 @@ from lapsekit.operators import metrics as mo
 from lapsekit.operators import models as mdl
 from lapsekit.operators.adaboost import adaboost, adaboost_scores
 from lapsekit.operators.neighbors import knn_vote as knn_vote_op
+from lapsekit.operators.neighbors import standardised
 from lapsekit.operators.prep import FittedPrep, PrepSpec, fit_prep
 from lapsekit.operators.splits import ordered_folds, restrict_to, sample_n, stratified_folds, stratified_holdout
 from lapsekit.plans.context import Tables
@@ -352,6 +353,12 @@ def knn_vote(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return knn_vote_op(tr, va, fitted.features(), k)
 
 
+def knn_vote_scaled(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The vote of :func:`knn_vote` over standardised features, so that no unit of measure outweighs the others."""
+    tr, va, fitted = prepared(spark, tables_dir, "base")
+    return knn_vote_op(*standardised(tr, va, fitted.features()), k)
+
+
 def adaboost_rounds(spark: SparkSession, tables_dir: str, rounds: int = 50) -> DataFrame:
     """Per round of adaptive boosting of stumps: weighted error and vote weight, plus validation AUC at the end."""
     m = matrices(spark, tables_dir)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.operators import listening as lo
+from lapsekit.operators.drift import feature_drift as feature_drift_op
 from lapsekit.operators.payments import DEFAULT_WINDOWS, WINDOW_SUFFIXES, payment_features
 from lapsekit.operators.prep import (
-
     BASE_SPEC,
     CATEGORICAL,
     FittedPrep,
@@ -180,6 +180,12 @@ def prep_matrix_simple_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _long(spark, tables_dir, "simple_logs", "train")
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features of the base matrix stay stable between the training and the validation snapshot."""
+    train, valid, fitted = prepared(spark, tables_dir)
+    return feature_drift_op(to_long(train, fitted.features()), to_long(valid, fitted.features()))
+
+
 def single_spec(table: DataFrame) -> PrepSpec:
     keep = tuple(c for c in table.columns if c not in SINGLE_DROP and c not in CATEGORICAL)
     return PrepSpec(zero_fill=(), median_fill=(), keep=keep, categorical=CATEGORICAL)
@@ -250,6 +256,13 @@ _VALID = snapshot_sql("churn_labels_v2", "2017-02-28")
 PREP_MATRIX_TRAIN_SQL = prep_long_sql(_TRAIN, _TRAIN, BASE_SPEC)
 PREP_MATRIX_VALID_SQL = prep_long_sql(_VALID, _TRAIN, BASE_SPEC)
 
+FEATURE_DRIFT_SQL = f"""WITH b AS (
+  SELECT feature, value, 1 AS t, 0 AS v FROM ({PREP_MATRIX_TRAIN_SQL}) UNION ALL SELECT feature, value, 0, 1 FROM ({PREP_MATRIX_VALID_SQL})),
+n AS (SELECT feature, SUM(t) AS n_train, SUM(v) AS n_valid, AVG(value) FILTER (WHERE t = 1) AS mean_train, AVG(value) FILTER (WHERE v = 1) AS mean_valid
+      FROM b GROUP BY feature),
+c AS (SELECT DISTINCT feature, SUM(t) OVER w AS ct, SUM(v) OVER w AS cv FROM b WINDOW w AS (PARTITION BY feature ORDER BY value))
+SELECT feature, n_train, n_valid, mean_train, mean_valid, MAX(ABS(ct / n_train - cv / n_valid)) AS ks FROM c JOIN n USING (feature) GROUP BY ALL"""
+
 _LOGS_TRAIN = f"""SELECT s.*, e.* EXCLUDE (msno) FROM ({_TRAIN}) s LEFT JOIN ({LOG_ENRICHED_SQL}) e USING (msno)"""
 _TREND_TRAIN = f"""SELECT s.*, e.* EXCLUDE (msno) FROM ({_TRAIN}) s LEFT JOIN ({LOG_TREND_SQL}) e USING (msno)"""
 _SIMPLE_TRAIN = f"""SELECT s.*, e.* EXCLUDE (msno) FROM ({_TRAIN}) s LEFT JOIN ({LOG_SIMPLE_SQL}) e USING (msno)"""

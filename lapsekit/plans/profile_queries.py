@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.functions.dates import parse_yyyymmdd
 from lapsekit.functions.members import clean_age
 from lapsekit.operators import profiling as po
-from lapsekit.operators.snapshot import raw_gaps
+from lapsekit.operators.snapshot import SNAPSHOT_COLUMNS, raw_gaps
 from lapsekit.plans.context import TRAIN_CUTOFF, Tables
 from lapsekit.plans.snapshot_queries import (
     SNAPSHOT_TRAIN_SQL,
@@ -76,6 +78,22 @@ def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return po.column_roles(snapshot_train(spark, tables_dir), 10, 20)
 
 
+#: Columns of the feature table that no model sees.
+DROPPED_COLUMNS = ("msno", "TRANSACTION_DATE_MAX", "TRANSACTION_DATE_MIN", "MEMBERSHIP_EXPIRE_DATE_MAX", "registration_init_time")
+#: Columns of the feature table with few values.
+CATEGORICAL_COLUMNS = (
+    "PAYMENT_METHOD_ID_NUNIQUE", "PAYMENT_METHOD_ID_LAST", "IS_AUTO_RENEW_LAST", "IS_CANCEL_SUM", "IS_CANCEL_LAST", "gender", "registered_via",
+    "city", "NEW_NO_TRANSACTION", "NEW_NO_MEMBER_INFO", "NEW_GENDER_MISSING", "NEW_IS_DISCOUNT_USER", "NEW_AGE_CAT")
+#: All others but the label.
+NUMERIC_COLUMNS = tuple(c for c in (*SNAPSHOT_COLUMNS, "NEW_AGE_CAT") if c not in (*DROPPED_COLUMNS, *CATEGORICAL_COLUMNS, "is_churn"))
+
+
+def column_role_check(spark: SparkSession, tables_dir: str, drop: Sequence[str] = DROPPED_COLUMNS,
+                      categorical: Sequence[str] = CATEGORICAL_COLUMNS, numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+    """Column roles of the all-history feature table: listed twice, forgotten or unknown columns show before preparation."""
+    return po.column_role_check(feature_table_nocutoff(spark, tables_dir), {"drop": drop, "categorical": categorical, "numeric": numeric})
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape, types, NULL and distinct counts per column of the five source tables."""
     parts = [po.column_profile(df, name) for name, df in _raw_tables(spark, tables_dir).items()]
@@ -257,6 +275,13 @@ SELECT column_name,
   n_distinct, (NOT is_text) AND n_distinct < 10 AS num_but_cat
 FROM d"""
 
+_TEXT_TABLE = (*_TEXT_SNAP, "NEW_AGE_CAT")
+COLUMN_ROLE_CHECK_SQL = f"""WITH s AS ({FEATURE_TABLE_NOCUTOFF_SQL}),
+d AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, COUNT(DISTINCT {c}) AS n, {str(c in _TEXT_TABLE).upper()} AS is_text FROM s" for c in (*_SNAP_COLS, "NEW_AGE_CAT"))})
+SELECT column_name, CAST(column_name <> 'is_churn' AS INT) AS n_listed, CASE WHEN column_name = 'is_churn' THEN 'unlisted' ELSE 'ok' END AS status,
+  CASE WHEN is_text AND n > 20 THEN 'cardinal' WHEN is_text OR n < 10 THEN 'categorical' ELSE 'numeric' END AS inferred_role
+FROM d"""
+
 _TYPES = {"msno": "string", "gender": "string", "total_secs": "double"}
 TABLE_PROFILE_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, {i + 1} AS position, '{_TYPES.get(c, 'int')}' AS data_type, "
