@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -35,8 +34,8 @@ from lapsekit.operators.prep import FittedPrep, PrepSpec, fit_prep
 from lapsekit.operators.splits import ordered_folds, restrict_to, sample_n, stratified_folds, stratified_holdout
 from lapsekit.plans.context import Tables
 from lapsekit.plans.prep_queries import extended_snapshots, prepared, single_spec
-from lapsekit.plans.snapshot_queries import feature_table_nocutoff
-from lapsekit.session import checkpoint_dir, written_copy
+from lapsekit.plans.snapshot_queries import all_history_features
+from lapsekit.session import output_dir, written_copy
 from lapsekit.sources.sinks import write_csv, write_json_record, write_table
 
 SEED = 42
@@ -60,12 +59,16 @@ def _stable(df: DataFrame, label: str = "matrix") -> DataFrame:
     return written_copy(df, label)
 
 
+def _assembled(train: DataFrame, valid: DataFrame, fitted: FittedPrep) -> Matrices:
+    """Prepared wide tables as written matrices with one vector column."""
+    def vectors(wide: DataFrame) -> DataFrame:
+        return _stable(mdl.assemble(wide, fitted.features()).select("msno", "is_churn", mdl.FEATURES_VEC))
+
+    return Matrices(vectors(train), vectors(valid), fitted)
+
+
 def matrices(spark: SparkSession, tables_dir: str, variant: str = "base") -> Matrices:
-    tr, va, fitted = prepared(spark, tables_dir, variant)
-    feats = fitted.features()
-    cols = ["msno", "is_churn", mdl.FEATURES_VEC]
-    return Matrices(_stable(mdl.assemble(tr, feats).select(*cols)), _stable(mdl.assemble(va, feats).select(*cols)),
-                    fitted)
+    return _assembled(*prepared(spark, tables_dir, variant))
 
 
 def fit_score(m: Matrices, settings: mdl.BoosterSettings, weighted: bool = False, seed: int = SEED):
@@ -84,10 +87,6 @@ def validation_metrics(scored: DataFrame, name: str, threshold: float = 0.5) ->
     return mo.classification_metrics(scored, "is_churn", "prob", threshold).select(F.lit(name).alias("model"), "*")
 
 
-def _out_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return out_dir or os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 # ---------------------------------------------------------------- single boosters
 
 
@@ -128,7 +127,7 @@ def random_search(spark: SparkSession, tables_dir: str, model_dir: str | None =
     """18 seeded draws x 3 stratified folds by mean log-loss; the best setting refit and persisted."""
     m = matrices(spark, tables_dir)
     settings, losses, best, model = random_search_run(m)
-    model.write().overwrite().save(os.path.join(_out_dir(spark, model_dir, "random-search"), "model"))
+    model.write().overwrite().save(os.path.join(output_dir(spark, model_dir, "random-search"), "model"))
     return _search_table(spark, settings, losses, best, "draw")
 
 
@@ -137,7 +136,7 @@ def grid_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     m = matrices(spark, tables_dir)
     settings = mdl.grid_settings()
     losses, best, model = mdl.cross_validate(_with_folds(m.train), settings, "fold", SEED, 8)
-    write_table(mdl.score(model, m.valid), f"{_out_dir(spark, out_dir, 'grid-search')}/scores")
+    write_table(mdl.score(model, m.valid), f"{output_dir(spark, out_dir, 'grid-search')}/scores")
     return _search_table(spark, settings, losses, best, "point")
 
 
@@ -146,7 +145,7 @@ def tuned_model(spark: SparkSession, tables_dir: str, model_path: str | None):
     if model_path:
         return load_model(spark, model_path)
     m = matrices(spark, tables_dir)
-    path = _out_dir(spark, None, "tuned-model")
+    path = output_dir(spark, None, "tuned-model")
     save_model(mdl.booster(mdl.TUNED, SEED).fit(mdl.sized(m.train)), m.prep, path)
     return load_model(spark, path)
 
@@ -155,7 +154,7 @@ def gbt_importance(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Ranked gain-share importances of the tuned booster (see :func:`tuned_model`); also written as CSV."""
     model, prep = tuned_model(spark, tables_dir, model_path)
     table = importance_table(spark, model, prep.features())
-    write_csv(table, os.path.join(_out_dir(spark, out_dir, "importance"), "feature_importance"))
+    write_csv(table, os.path.join(output_dir(spark, out_dir, "importance"), "feature_importance"))
     return table
 
 
@@ -176,11 +175,12 @@ def final_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     CV log-loss, best parameters), ranked importances and the comparison
     table; returns the tuned model's validation scores.
     """
-    out = _out_dir(spark, out_dir, "final-model")
+    out = output_dir(spark, out_dir, "final-model")
     train_snap, valid_snap, spec = extended_snapshots(spark, tables_dir, "base")
     write_table(train_snap, os.path.join(out, "snapshot_train"))
     write_table(valid_snap, os.path.join(out, "snapshot_valid"))
-    m = matrices(spark, tables_dir)
+    fitted = fit_prep(train_snap, spec)
+    m = _assembled(fitted.transform(train_snap), fitted.transform(valid_snap), fitted)
     _base_model, base_scored = fit_score(m, mdl.BASELINE)
     settings, losses, best, tuned = random_search_run(m)
     save_model(tuned, m.prep, os.path.join(out, "tuned_model"))
@@ -231,80 +231,93 @@ def batch_scoring(spark: SparkSession, tables_dir: str, model_path: str | None =
     model, prep = tuned_model(spark, tables_dir, model_path)
     _train, valid, _spec = extended_snapshots(spark, tables_dir, "base")
     scored = mdl.score(model, mdl.assemble(prep.transform(valid), prep.features()))
-    path = os.path.join(_out_dir(spark, out_dir, "batch-scores"), "scores")
+    path = os.path.join(output_dir(spark, out_dir, "batch-scores"), "scores")
     write_table(scored, path)
     return spark.read.parquet(path)
 
 
-def ensemble_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two weighted boosters blended by holdout AUC, F1-tuned threshold, refit, validation scored."""
-    m = matrices(spark, tables_dir)
-    split = _stable(stratified_holdout(m.train, "is_churn", 0.2, SEED))
-    fit_part, hold = split.where(F.col("split") == "fit"), split.where(F.col("split") == "holdout")
-    w_fit = mdl.negative_positive_ratio(fit_part)
-    fit_w = mdl.with_class_weight(fit_part, w_fit)
-
-    def two_models(data):
-        with ThreadPoolExecutor(2) as ex:
-            fa = ex.submit(lambda: mdl.booster(mdl.LEAFWISE_300, SEED, "weight").fit(data))
-            fb = ex.submit(lambda: mdl.booster(mdl.SUBSAMPLED, SEED, "weight").fit(data))
-            return fa.result(), fb.result()
-
-    ma, mb = two_models(fit_w)
-    hs = mdl.score(ma, hold).select("msno", F.col("is_churn").alias("y"), F.col("prob").alias("pa")).join(
-        mdl.score(mb, hold).select("msno", F.col("prob").alias("pb")), "msno")
-    hs = _stable(hs)
-    wsearch = mo.blend_weight_search(hs, "pa", "pb", "y")
-    weight = float(wsearch.where("best").first()["weight"])
-    tsearch = mo.threshold_search(mo.blend(hs, "pa", "pb", weight), "y", "p")
-    threshold = float(tsearch.where("best").first()["threshold"])
-    ra, rb = two_models(mdl.with_class_weight(m.train, mdl.negative_positive_ratio(m.train)))
-    va = mdl.score(ra, m.valid).select("msno", "is_churn", F.col("prob").alias("pa")).join(
-        mdl.score(rb, m.valid).select("msno", F.col("prob").alias("pb")), "msno")
-    prob = F.lit(weight) * F.col("pa") + F.lit(1.0 - weight) * F.col("pb")
-    return va.select("msno", "is_churn", prob.alias("prob")).select(
-        "msno", "is_churn", "prob", (F.col("prob") >= 0.5).cast("int").alias("pred_default"),
-        (F.col("prob") >= F.lit(threshold)).cast("int").alias("pred_tuned"),
-        F.lit(weight).alias("blend_weight"), F.lit(threshold).alias("threshold"))
+def _weighted(data: DataFrame) -> DataFrame:
+    """``data`` with its positives weighted by its negative-to-positive ratio."""
+    return mdl.with_class_weight(data, mdl.negative_positive_ratio(data))
 
 
-def ensemble_report(scored: DataFrame) -> DataFrame:
-    """Validation metrics of the blended score at 0.5 and at the tuned threshold."""
-    t = float(scored.first()["threshold"])
-    return validation_metrics(scored, "blend_default", 0.5).unionByName(validation_metrics(scored, "blend_tuned", t))
+def _holdout(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Four fifths of the training rows to fit on and one fifth to choose by, stratified by label."""
+    split = _stable(stratified_holdout(train, "is_churn", 0.2, SEED))
+    return split.where(F.col("split") == "fit"), split.where(F.col("split") == "holdout")
 
 
-def _variant_job(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:
-    return fit_score(matrices(spark, tables_dir, variant), mdl.BASELINE)[1]
+def _tuned_threshold(scored: DataFrame, label: str, prob: str) -> float:
+    return float(mo.threshold_search(scored, label, prob).where("best").first()["threshold"])
 
 
-def window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Booster with the 32 look-back window columns (see :func:`window_job_report` for the weighted variant)."""
-    return _variant_job(spark, tables_dir, "windows")
+def ensemble_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two weighted boosters blended by holdout AUC, F1-tuned threshold, refit, validation scored.
+
+    Writes the metrics of the holdout and of the validation users at both thresholds as CSV.
+    """
+    m = matrices(spark, tables_dir)
+    fit_part, hold = _holdout(m.train)
+
+    def blended_pair(train: DataFrame, test: DataFrame) -> DataFrame:
+        """``test`` scored by both boosters, as ``pa`` and ``pb``."""
+        data = mdl.sized(_weighted(train))
+        with ThreadPoolExecutor(2) as pool:
+            first, second = pool.map(lambda s: mdl.booster(s, SEED, "weight").fit(data), (mdl.LEAFWISE_300, mdl.SUBSAMPLED))
+        return _stable(mdl.score(first, test).select("msno", "is_churn", F.col("prob").alias("pa")).join(
+            mdl.score(second, test).select("msno", F.col("prob").alias("pb")), "msno"))
+
+    held = blended_pair(fit_part, hold)
+    weight = float(mo.blend_weight_search(held, "pa", "pb", "is_churn").where("best").first()["weight"])
+    held = mo.blend(held, "pa", "pb", weight, "prob")
+    threshold = _tuned_threshold(held, "is_churn", "prob")
+    scored = mo.blend(blended_pair(m.train, m.valid), "pa", "pb", weight, "prob")
+    report = None
+    for users, table in (("holdout", held), ("validation", scored)):
+        for kind, t in (("default", 0.5), ("tuned", threshold)):
+            part = validation_metrics(table, f"{users}_{kind}", t).withColumn("threshold", F.lit(t))
+            report = part if report is None else report.unionByName(part)
+    write_csv(report, f"{output_dir(spark, out_dir, 'ensemble')}/metrics")
+    return scored.select(
+        "msno", "is_churn", "prob", mo.prediction("prob").alias("pred_default"), mo.prediction("prob", threshold).alias("pred_tuned"),
+        F.lit(weight).alias("blend_weight"), F.lit(threshold).alias("threshold"))
 
 
-def window_job_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation metrics of the window booster and of its class-weighted variant at a holdout-tuned threshold."""
+def window_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Booster with the 32 look-back window columns, validation users scored.
+
+    Writes the validation metrics of this model and of a class-weighted variant,
+    whose threshold is tuned on a holdout of the training users, as CSV.
+    """
     m = matrices(spark, tables_dir, "windows")
-    _model, plain = fit_score(m, mdl.BASELINE)
-    split = _stable(stratified_holdout(m.train, "is_churn", 0.2, SEED))
-    fit_part, hold = split.where(F.col("split") == "fit"), split.where(F.col("split") == "holdout")
-    wm = mdl.booster(mdl.BASELINE, SEED, "weight").fit(mdl.with_class_weight(fit_part, mdl.negative_positive_ratio(fit_part)))
-    th = mo.threshold_search(mdl.score(wm, hold), "is_churn", "prob")
-    threshold = float(th.where("best").first()["threshold"])
-    full = mdl.booster(mdl.BASELINE, SEED, "weight").fit(mdl.with_class_weight(m.train, mdl.negative_positive_ratio(m.train)))
-    weighted = mdl.score(full, m.valid)
-    return validation_metrics(plain, "window_booster").unionByName(validation_metrics(weighted, "window_weighted", threshold))
+    fit_part, hold = _holdout(m.train)
+
+    def weighted_scores(train: DataFrame, test: DataFrame) -> DataFrame:
+        return _stable(mdl.score(mdl.booster(mdl.BASELINE, SEED, "weight").fit(mdl.sized(_weighted(train))), test))
+
+    with ThreadPoolExecutor(3) as pool:
+        plain = pool.submit(lambda: _stable(fit_score(m, mdl.BASELINE)[1]))
+        held, weighted = pool.map(weighted_scores, (fit_part, m.train), (hold, m.valid))
+    threshold = _tuned_threshold(held, "is_churn", "prob")
+    report = validation_metrics(plain.result(), "windows").unionByName(validation_metrics(weighted, "windows_weighted", threshold))
+    write_csv(report, f"{output_dir(spark, out_dir, 'window-job')}/validation_metrics")
+    return plain.result()
+
+
+def _variant_job(spark: SparkSession, tables_dir: str, variant: str, out_dir: str | None) -> DataFrame:
+    scored = _stable(fit_score(matrices(spark, tables_dir, variant), mdl.BASELINE)[1])
+    write_csv(validation_metrics(scored, variant), f"{output_dir(spark, out_dir, variant)}/validation_metrics")
+    return scored
 
 
-def log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Booster with listening totals (no-history flag, training recency fill)."""
-    return _variant_job(spark, tables_dir, "logs")
+def log_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Booster with listening totals (no-history flag, training recency fill); writes its validation metrics as CSV."""
+    return _variant_job(spark, tables_dir, "logs", out_dir)
 
 
-def trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Booster with 30/90-day listening trend features."""
-    return _variant_job(spark, tables_dir, "trend")
+def trend_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Booster with 30/90-day listening trend features; writes its validation metrics as CSV."""
+    return _variant_job(spark, tables_dir, "trend", out_dir)
 
 
 def simple_log_vs_control(spark: SparkSession, tables_dir: str, n: int = 100_000) -> DataFrame:
@@ -317,9 +330,7 @@ def simple_log_vs_control(spark: SparkSession, tables_dir: str, n: int = 100_000
         train, valid, spec = extended_snapshots(spark, tables_dir, variant)
         train, valid = restrict_to(train, keys_train), restrict_to(valid, keys_valid)
         fitted = fit_prep(train, spec)
-        feats = fitted.features()
-        m = Matrices(_stable(mdl.assemble(fitted.transform(train), feats)),
-                     _stable(mdl.assemble(fitted.transform(valid), feats)), fitted)
+        m = _assembled(fitted.transform(train), fitted.transform(valid), fitted)
         _model, scored = fit_score(m, mdl.BASELINE)
         met = mo.classification_metrics(scored, "is_churn", "prob").first()
         rows.append((arm, m.train.count(), m.valid.count(), met["auc"], met["log_loss"], met["f1"]))
@@ -328,12 +339,12 @@ def simple_log_vs_control(spark: SparkSession, tables_dir: str, n: int = 100_000
 
 def random_split_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaky arm: no-cutoff feature table, stratified 80/20 split, booster scored on the 20%."""
-    table = feature_table_nocutoff(spark, tables_dir)
+    table = all_history_features(spark, tables_dir)
     fitted = fit_prep(table, single_spec(table))
     wide = mdl.assemble(fitted.transform(table), fitted.features())
-    split = _stable(stratified_holdout(wide.select("msno", "is_churn", mdl.FEATURES_VEC), "is_churn", 0.2, SEED))
-    model = mdl.booster(mdl.BASELINE, SEED).fit(split.where(F.col("split") == "fit"))
-    return mdl.score(model, split.where(F.col("split") == "holdout"))
+    fit_part, hold = _holdout(wide.select("msno", "is_churn", mdl.FEATURES_VEC))
+    model = mdl.booster(mdl.BASELINE, SEED).fit(mdl.sized(fit_part))
+    return mdl.score(model, hold)
 
 
 def leakage_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

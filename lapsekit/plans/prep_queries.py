@@ -19,15 +19,15 @@ from lapsekit.operators.prep import (
 
 from lapsekit.plans.context import TRAIN_CUTOFF, VALID_CUTOFF, Tables
 from lapsekit.plans.snapshot_queries import (
-    feature_table_nocutoff,
+    all_history_features,
+    snapshot,
     snapshot_series,
     snapshot_sql,
-    snapshot_train,
-    snapshot_valid,
 )
 from lapsekit.plans.listening_queries import LOG_ENRICHED_SQL, LOG_SIMPLE_SQL, LOG_TREND_SQL
 from lapsekit.functions.dates import date_literal
-from lapsekit.session import written_copy
+from lapsekit.session import output_dir, written_copy
+from lapsekit.sources.sinks import saved_table
 
 WINDOW_COLUMNS = tuple(f"W{n}_{s}" for n in DEFAULT_WINDOWS for s in WINDOW_SUFFIXES)
 TREND_FEATURES = (
@@ -87,19 +87,20 @@ def with_windows(snap: DataFrame, tx: DataFrame, cutoff) -> DataFrame:
     return snap.join(wide, "msno", "left")
 
 
-def snapshot_with_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training snapshot extended with listening totals and rates."""
-    return with_log_totals(snapshot_train(spark, tables_dir), Tables(spark, tables_dir).logs(), TRAIN_CUTOFF)
+def snapshot_with_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the training snapshot extended with listening totals and rates."""
+    table = with_log_totals(snapshot(spark, tables_dir), Tables(spark, tables_dir).logs(), TRAIN_CUTOFF)
+    return saved_table(table, f"{output_dir(spark, out_dir, 'snapshots')}/snapshot_with_logs")
 
 
 def snapshot_with_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training snapshot extended with listening trend features and the trend-history flag."""
-    return with_log_trend(snapshot_train(spark, tables_dir), Tables(spark, tables_dir).logs(), TRAIN_CUTOFF)
+    return with_log_trend(snapshot(spark, tables_dir), Tables(spark, tables_dir).logs(), TRAIN_CUTOFF)
 
 
 def snapshot_simple_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training snapshot extended with the three simple log features."""
-    return with_log_simple(snapshot_train(spark, tables_dir), Tables(spark, tables_dir).logs(), TRAIN_CUTOFF)
+    return with_log_simple(snapshot(spark, tables_dir), Tables(spark, tables_dir).logs(), TRAIN_CUTOFF)
 
 
 # ---------------------------------------------------------------- matrices
@@ -193,7 +194,7 @@ def single_spec(table: DataFrame) -> PrepSpec:
 
 def prep_single(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single-table preparation of the no-cutoff feature table: no fills, dummies from the same table."""
-    table = feature_table_nocutoff(spark, tables_dir)
+    table = all_history_features(spark, tables_dir)
     fitted = fit_prep(table, single_spec(table))
     return to_long(fitted.transform(table), fitted.features())
 
@@ -209,7 +210,7 @@ def fit_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dummy vocabulary fitted on the training snapshot (smallest category of each column dropped)."""
-    fitted = fit_prep(snapshot_train(spark, tables_dir), BASE_SPEC)
+    fitted = fit_prep(snapshot(spark, tables_dir), BASE_SPEC)
     rows = fitted.vocabulary_rows()
     return spark.createDataFrame(rows, "column_name string, category string, dummy string")
 

@@ -15,9 +15,9 @@ from lapsekit.plans.context import TRAIN_CUTOFF, Tables
 from lapsekit.plans.snapshot_queries import (
     SNAPSHOT_TRAIN_SQL,
     FEATURE_TABLE_NOCUTOFF_SQL,
-    feature_table_nocutoff,
+    all_history_features,
+    snapshot,
     snapshot_sql,
-    snapshot_train,
 )
 from lapsekit.sources.tables import SOURCE_TABLES
 
@@ -39,7 +39,7 @@ def total_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing-value table of the training snapshot."""
-    return po.missing_values(snapshot_train(spark, tables_dir))
+    return po.missing_values(snapshot(spark, tables_dir))
 
 
 #: Categorical columns summarised by value counts.
@@ -75,7 +75,7 @@ def num_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column roles of the training snapshot (thresholds 10 and 20)."""
-    return po.column_roles(snapshot_train(spark, tables_dir), 10, 20)
+    return po.column_roles(snapshot(spark, tables_dir), 10, 20)
 
 
 #: Columns of the feature table that no model sees.
@@ -91,7 +91,7 @@ NUMERIC_COLUMNS = tuple(c for c in (*SNAPSHOT_COLUMNS, "NEW_AGE_CAT") if c not i
 def column_role_check(spark: SparkSession, tables_dir: str, drop: Sequence[str] = DROPPED_COLUMNS,
                       categorical: Sequence[str] = CATEGORICAL_COLUMNS, numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Column roles of the all-history feature table: listed twice, forgotten or unknown columns show before preparation."""
-    return po.column_role_check(feature_table_nocutoff(spark, tables_dir), {"drop": drop, "categorical": categorical, "numeric": numeric})
+    return po.column_role_check(all_history_features(spark, tables_dir), {"drop": drop, "categorical": categorical, "numeric": numeric})
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,8 +172,8 @@ AUDIT_FEATURES = ("TRANSACTION_DATE_MAX", "MEMBERSHIP_EXPIRE_DATE_MAX", "PAYMENT
 def leakage_audit(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF) -> DataFrame:
     """Per feature: label users whose value changes when payments after the cutoff are removed."""
     t = Tables(spark, tables_dir)
-    uncut = feature_table_nocutoff(spark, tables_dir).select("msno", *[F.col(c).alias(f"u::{c}") for c in AUDIT_FEATURES])
-    cut = snapshot_train(spark, tables_dir).select("msno", *AUDIT_FEATURES)
+    uncut = all_history_features(spark, tables_dir).select("msno", *[F.col(c).alias(f"u::{c}") for c in AUDIT_FEATURES])
+    cut = snapshot(spark, tables_dir).select("msno", *AUDIT_FEATURES)
     j = cut.join(uncut, "msno", "inner")
     wide = j.agg(*[F.count_if(~F.col(c).eqNullSafe(F.col(f"u::{c}"))).alias(c) for c in AUDIT_FEATURES])
     future = t.payments().where(F.col("transaction_date") > F.lit(cutoff).cast("date")) \
@@ -208,7 +208,7 @@ FLAG_CHECKS = (
 
 def null_pattern_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (flag, column): rows where the flag disagrees with the column it describes."""
-    snap = snapshot_train(spark, tables_dir)
+    snap = snapshot(spark, tables_dir)
     wide = snap.agg(*[F.count_if(F.expr(differs)).alias(f"{f}::{c}") for f, c, differs in FLAG_CHECKS])
     rows = F.array(*[F.struct(F.lit(f).alias("flag"), F.lit(c).alias("checked_column"),
                               F.col(f"{f}::{c}").cast("bigint").alias("mismatches")) for f, c, _ in FLAG_CHECKS])

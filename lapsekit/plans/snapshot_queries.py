@@ -25,6 +25,8 @@ from lapsekit.plans.context import (
     Tables,
 )
 from lapsekit.plans.sql_common import TYPED_MEMBERS_CTE, TYPED_PAYMENTS_CTE, payment_feature_select
+from lapsekit.session import output_dir
+from lapsekit.sources.sinks import saved_table, write_csv
 
 
 def snapshot(spark: SparkSession, tables_dir: str, labels: str = TRAIN_LABELS, cutoff=TRAIN_CUTOFF) -> DataFrame:
@@ -33,14 +35,14 @@ def snapshot(spark: SparkSession, tables_dir: str, labels: str = TRAIN_LABELS, c
     return build_snapshot(t.labels(labels), t.payments(until=cutoff), t.members(), cutoff)
 
 
-def snapshot_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training snapshot: ``churn_labels`` users at 2017-01-31."""
-    return snapshot(spark, tables_dir, TRAIN_LABELS, TRAIN_CUTOFF)
+def snapshot_train(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the training snapshot: ``churn_labels`` users at 2017-01-31."""
+    return saved_table(snapshot(spark, tables_dir), f"{output_dir(spark, out_dir, 'snapshots')}/snapshot_train")
 
 
-def snapshot_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation snapshot: ``churn_labels_v2`` users at 2017-02-28."""
-    return snapshot(spark, tables_dir, VALID_LABELS, VALID_CUTOFF)
+def snapshot_valid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the validation snapshot: ``churn_labels_v2`` users at 2017-02-28."""
+    return saved_table(snapshot(spark, tables_dir, VALID_LABELS, VALID_CUTOFF), f"{output_dir(spark, out_dir, 'snapshots')}/snapshot_valid")
 
 
 def snapshot_series(spark: SparkSession, tables_dir: str, label_cutoffs=None) -> DataFrame:
@@ -103,7 +105,7 @@ def price_features(spark: SparkSession, tables_dir: str, cutoff=TRAIN_CUTOFF) ->
 
 def missing_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """No-payment, no-member-info and gender-missing flags of the training snapshot."""
-    return snapshot_train(spark, tables_dir).select("msno", "NEW_NO_TRANSACTION", "NEW_NO_MEMBER_INFO", "NEW_GENDER_MISSING")
+    return snapshot(spark, tables_dir).select("msno", "NEW_NO_TRANSACTION", "NEW_NO_MEMBER_INFO", "NEW_GENDER_MISSING")
 
 
 def age_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,12 +120,20 @@ def age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select("msno", clean_age("bd").alias("age")).withColumn("NEW_AGE_CAT", age_band_expr("age"))
 
 
-def feature_table_nocutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+def all_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-history feature table (no cutoff), joined payments-first; the leaky baseline."""
     t = Tables(spark, tables_dir)
     return feature_table_nocutoff_op(t.train_labels(), t.payments(), t.members())
 
 
+def feature_table_nocutoff(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of :func:`all_history_features`, and the null count of each of its columns as a CSV report."""
+    folder = output_dir(spark, out_dir, "all-history")
+    table = saved_table(all_history_features(spark, tables_dir), f"{folder}/features")
+    write_csv(table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in table.columns]).unpivot([], table.columns, "column_name", "n_null"), f"{folder}/null_counts")
+    return table
+
+
 # ---------------------------------------------------------------- reference SQL
 
 

@@ -44,6 +44,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """``out_dir``, or a fresh folder for the job ``name`` beside the intermediate tables."""
+    return out_dir or f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def written_copy(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once as parquet under the shared checkpoint folder and read it back.
 
@@ -52,7 +57,6 @@ def written_copy(df: DataFrame, label: str = "table") -> DataFrame:
     ``df``, and it costs one computation (``Dataset.checkpoint`` without a
     cache computes its input twice).
     """
-    root = checkpoint_dir(df.sparkSession)
-    path = f"{root}/{label}-{uuid.uuid4().hex}"
+    path = output_dir(df.sparkSession, None, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -15,6 +15,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def saved_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read from there."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """A small report as one CSV file with a header (``path`` is a folder)."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
