@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same
 
+from lapsekit.operators.profiling import column_role_check
 from lapsekit.plans import profile_queries as prq
 
 
@@ -17,6 +18,7 @@ from lapsekit.plans import profile_queries as prq
         (prq.cat_summary, prq.CAT_SUMMARY_SQL, None),
         (prq.num_summary, prq.NUM_SUMMARY_SQL, ["table_name", "column_name"]),
         (prq.column_roles, prq.COLUMN_ROLES_SQL, "column_name"),
+        (prq.column_role_check, prq.COLUMN_ROLE_CHECK_SQL, "column_name"),
         (prq.table_profile, prq.TABLE_PROFILE_SQL, ["table_name", "column_name"]),
         (prq.date_ranges, prq.DATE_RANGES_SQL, ["table_name", "column_name"]),
         (prq.negative_gap_counts, prq.NEGATIVE_GAP_COUNTS_SQL, "gap"),
@@ -33,5 +35,12 @@ def test_profile_query_matches_sql(spark, sf001, fn, sql, key):
     assert assert_same(fn(spark, sf001), sql, sf001, key=key, rel=1e-9) > 0
 
 
+def test_roles_listed_twice_nowhere_or_without_column(spark):
+    table = spark.createDataFrame([("u", i, float(i)) for i in range(12)], "key string, n int, size double")
+    found = {r[0]: tuple(r)[1:] for r in column_role_check(table, {"drop": ["key"], "numeric": ["n", "N"], "categorical": ["n", "lost", "lost"]}).collect()}
+    assert found == {
+        "key": (1, "ok", "categorical"), "n": (2, "overlap", "numeric"), "size": (0, "unlisted", "numeric"), "N": (1, "missing", None), "lost": (2, "overlap", None)}
+
+
 def test_null_patterns_hold(spark, sf001):
     assert all(r.holds for r in prq.null_pattern_check(spark, sf001).collect())
