@@ -62,8 +62,8 @@ def test_window_matrix_adds_zero_filled_windows_to_the_base(spark, sf0001):
 
 def test_single_table_matrix_keeps_missing_values(spark, sf001):
     single, table = pp.prep_single(spark, sf001), all_history_features(spark, sf001)
-    unpaid = table.where("TRANSACTION_DATE_MAX IS NULL").count()
-    assert single.where("feature = 'PLAN_LIST_PRICE_MEAN' AND value IS NULL").count() >= unpaid > 0
+    unknown = table.where("NEW_REG_TO_LAST_TRANS_DAYS IS NULL").count()
+    assert single.where("feature = 'NEW_REG_TO_LAST_TRANS_DAYS' AND value IS NULL").count() == unknown > 0
     assert single.where("feature = 'gender_male' AND value = 1").count() == table.where("gender = 'male'").count()
 
 
