@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +71,21 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_ingested(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """The typed table ``<dir>/<name>`` as the ingest jobs write it; None if the folder holds the raw one.
+
+    Typed tables have DATE columns, raw ones integer days.
+    """
+    path = f"{tables_dir}/{name}"
+    if os.path.exists(f"{path}.parquet"):
+        return None
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:  # no such folder
+        return None
+    return table if any(f.dataType == T.DateType() for f in table.schema) else None
+
+
 #: Raw integer ``yyyyMMdd`` day kept beside the typed DATE (filters on it are pushed into the scan).
 PAYMENT_DAY_KEY = "transaction_day_key"
 LOG_DAY_KEY = "log_day_key"
@@ -79,9 +95,15 @@ def day_range(df: DataFrame, date_col: str, key_col: str | None, until=None, aft
     """Keep rows with ``after < date_col <= until`` (either bound optional).
 
     When the raw integer day ``key_col`` is present the same bounds are also
-    applied to it; that copy of the predicate is what Parquet and partition
-    pruning can use.
+    applied to it; that copy of the predicate is what Parquet can use.  A month
+    column ``<date_col>_month`` (``yyyyMM``), by which ingested tables are
+    partitioned, is bounded too, so that other months are never read.
     """
+    month = f"{date_col}_month"
+    if month in df.columns and until is not None:
+        df = df.filter(F.col(month) <= yyyymmdd_int(until) // 100)
+    if month in df.columns and after is not None:
+        df = df.filter(F.col(month) >= yyyymmdd_int(after) // 100)
     if key_col is not None and key_col in df.columns:
         df = _int_date_bounds(df, key_col, until, after)
     return _date_bounds(df, date_col, until, after)
