@@ -1,14 +1,16 @@
 """Secret scanning: fixed patterns, and strings that a primed compressor can't foresee.
 
-A string next to a sensitive word is measured by the bytes it adds when
+Every long string near a sensitive word is measured by the bytes it adds when
 zstandard compresses it after its surroundings, primed with a dictionary of
 common identifiers.  Names and prose add little; keys and tokens add nearly
-their full length.
+their full length.  Strings that only blanks and marks separate, such as the
+lines of a private key, are near a word together.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,9 +27,12 @@ ASSIGNED = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# A sensitive word, at most 12 characters of other text, then a string to measure.
-SENSITIVE_WORDS = ("password", "passwd", "secret", "token", "key", "credential", "bearer", "signature")
-CANDIDATE = re.compile(r"(?:password|passwd|secret|token|key|credential|bearer|signature)[^\n]{0,12}?[^A-Za-z0-9+/_=-]([A-Za-z0-9+/_=-]{16,})", re.I | re.A)
+SENSITIVE = re.compile("password|passwd|secret|token|key|credential|bearer|signature", re.I | re.A)
+NEARBY = 100
+STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+STRINGS = re.compile(r"[A-Za-z0-9+/_=-]{16,}(?:[^\w+/=-]+[A-Za-z0-9+/_=-]{16,})*")
+# The short last line of a key block, and its checksum; line ends may be escaped.
+LAST_LINE = re.compile(r"(?:\\[rn]|[^\w+/=-])+([A-Za-z0-9+/=]{1,15}(?:(?:\\[rn]|[^\w+/=-])+=[A-Za-z0-9+/]{4})?)(?=(?:\\[rn]|[^\w+/=-])+-----END)")
 SURROUNDINGS = 200
 NOVEL_BYTES = 0.7
 # Identifiers and prose that often stand where a secret could.
@@ -49,12 +54,31 @@ def _compressor():
     return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
-def added_bytes(text: str, start: int, end: int) -> float:
+def added_bytes(string: str, around: str) -> float:
     """Bytes that the string adds to its compressed surroundings, per byte of its own."""
-    around = (text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]).encode("utf-8", "replace")
-    own = text[start:end].encode("utf-8", "replace")
+    before, own = around.encode("utf-8", "replace"), string.encode("utf-8", "replace")
     compress = _compressor().compress
-    return (len(compress(around + own)) - len(compress(around))) / len(own)
+    return (len(compress(before + own)) - len(compress(before))) / len(own)
+
+
+def novel_strings(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the strings near a sensitive word that their surroundings don't foresee."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    if not words:
+        return
+    for run in STRINGS.finditer(text):
+        first, last = run.span()
+        before = bisect_right(words, last + NEARBY, key=lambda word: word[0])
+        if not before or words[before - 1][1] < first - NEARBY:
+            continue
+        around = text[max(0, first - SURROUNDINGS):first] + text[last:last + SURROUNDINGS]
+        end = None
+        for m in STRING.finditer(text, first, last):
+            if added_bytes(m[0], around) >= NOVEL_BYTES:
+                end = m.end()
+                yield m.span()
+        if end == last and (rest := LAST_LINE.match(text, last)):
+            yield rest.span(1)
 
 
 def scan(text: str | None) -> list[tuple[str, int, int]]:
@@ -68,10 +92,7 @@ def scan(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if any(w in low for w in SENSITIVE_WORDS):
-        for m in CANDIDATE.finditer(text):
-            if re.search("[0-9]", m[1]) and added_bytes(text, *m.span(1)) >= NOVEL_BYTES:
-                found.append(("novel", *m.span(1)))
+    found += [("novel", *span) for span in novel_strings(text)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
