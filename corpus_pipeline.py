@@ -17,9 +17,15 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognisable language; texts that are null or have no letter go."""
-    found = language.identify(docs, language.fit(docs.where(~queries.held_out(F.col("doc_id")))))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Documents with a recognisable language; texts that are null or have no letter go.
+
+    Without a labelled text to learn from, no language is known and the letters
+    alone decide.
+    """
+    model = language.fit(docs.where(~queries.held_out(F.col("doc_id"))))
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

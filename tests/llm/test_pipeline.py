@@ -30,5 +30,11 @@ def test_stages_act_on_what_is_left(spark, tmp_path):
     assert {r["doc_id"] for r in packed.collect()} == set(left)
 
 
+def test_texts_without_any_language_label_stay(spark, odd_texts):
+    docs = spark.createDataFrame([(k, t, None, "src", len(t or "")) for k, t in enumerate(odd_texts)], SCHEMA)
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert left == {k: t for k, t in enumerate(odd_texts) if any(map(str.isalpha, t or ""))}
+
+
 def test_stages_of_an_empty_table(spark, no_docs, tmp_path):
     assert staged(spark, no_docs, tmp_path, corpus_pipeline.STAGES).count() == 0
