@@ -30,6 +30,15 @@ def test_stages_act_on_what_is_left(spark, tmp_path):
     assert {r["doc_id"] for r in packed.collect()} == set(left)
 
 
+def test_repeated_rows_leave_one_and_rows_without_an_id_stay(spark, tmp_path):
+    texts = [prose(k, 120, 3000) for k in range(6)]
+    rows = [(0, texts[0]), (0, texts[0]), (1, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (4, texts[4]), (4, texts[5])]
+    docs = spark.createDataFrame([(k, t, "en", "src", len(t)) for k, t in rows], SCHEMA)
+    left = staged(spark, docs, tmp_path, corpus_pipeline.STAGES[:-1])
+    assert left.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"] or -1) for r in left.collect()) == sorted(zip(texts, [-1, 1, -1, -1, 4, 4], strict=True))
+
+
 def test_texts_without_any_language_label_stay(spark, odd_texts):
     docs = spark.createDataFrame([(k, t, None, "src", len(t or "")) for k, t in enumerate(odd_texts)], SCHEMA)
     left = {r["doc_id"]: r["text"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
