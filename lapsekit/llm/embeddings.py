@@ -26,14 +26,14 @@ ROUNDING = 1e-5  # of single-precision bounds
 
 
 def unit_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id``, ``width`` and ``unit`` (scaled to length one, double) of rows whose vector has a direction."""
+    """``row`` (a number of its own for every row), ``id``, ``width`` and ``unit``: the vector scaled to length one, double, or null if it has no direction."""
     vector = F.col(vector_col).cast("array<double>")
     largest = F.array_max(F.transform(vector, F.abs))  # first, so that squares neither overflow nor vanish
-    scaled = rows.select(F.col(id_col).alias("id"), vector.alias("v"), largest.alias("top")).where(
-        (F.col("top") > 0) & (F.col("top") < float("inf")) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x)))
-    near_one = scaled.withColumn("v", F.transform("v", lambda x: x / F.col("top")))
+    scaled = rows.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), vector.alias("v"), largest.alias("top"))
+    directed = (F.col("top") > 0) & (F.col("top") < float("inf")) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x))
+    near_one = scaled.withColumn("v", F.when(directed, F.transform("v", lambda x: x / F.col("top"))))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    return near_one.withColumn("length", length).select("id", F.size("v").alias("width"), F.transform("v", lambda x: x / F.col("length")).alias("unit"))
+    return near_one.withColumn("length", length).select("row", "id", F.size("v").alias("width"), F.transform("v", lambda x: x / F.col("length")).alias("unit"))
 
 
 def _compared(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +51,12 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.95, id_col: str = "vec
     Vectors link if their cosine, in double precision, is at least
     ``threshold``.  Null and zero vectors, and those that hold null or
     non-finite numbers, link with nothing; vectors link only with others as
-    long.  ``component_id`` is the smallest id reachable, ``kept`` tells whether
-    it is the row's own.  Ids should be whole numbers and unique.
+    long.  ``component_id`` is the smallest id reachable (null if no vector
+    there has an id).  ``kept`` holds for one row of each group: one with that id.
     """
     spark = rows.sparkSession
-    units = written_copy(unit_vectors(rows, id_col, vector_col), "units")
+    every = written_copy(unit_vectors(rows, id_col, vector_col), "units")
+    units = every.where("unit is not null")
     found = None
     for width, n in units.groupBy("width").count().collect():
         part = _tile_links(units.where(F.col("width") == width), width, n, threshold)
@@ -63,11 +64,14 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.95, id_col: str = "vec
     found = written_copy(found, "found") if found is not None else spark.createDataFrame([], "a long, b long, n long")
     counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n_links"))
     groups = components(found.where("b is not null").select("a", "b"))
-    return (
-        rows.select(id_col).join(counts, F.col(id_col) == F.col("a"), "left").join(groups, F.col(id_col) == F.col("node"), "left")
-        .select(id_col, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", id_col).alias("component_id"))
-        .withColumn("kept", F.col(id_col) == F.col("component_id"))
-    )
+    marked = written_copy(
+        every.select("row", "id").join(counts, F.col("row") == F.col("a"), "left").join(groups, F.col("row") == F.col("node"), "left")
+        .select("row", "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "row").alias("root")), "marked")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
+    firsts = written_copy(marked.where("n_links > 0").groupBy("root").agg(first), "firsts")
+    return marked.join(firsts, "root", "left").select(
+        F.col("id").alias(id_col), "n_links", F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+        (F.col("row") == F.coalesce("first.row", "row")).alias("kept"))
 
 
 def _tile_links(units: DataFrame, width: int, n: int, threshold: float) -> DataFrame:
@@ -83,7 +87,7 @@ def _tile_links(units: DataFrame, width: int, n: int, threshold: float) -> DataF
 
     def tiled(table: pa.Table) -> pa.Table:
         turned = np.vstack(table["unit"].to_numpy()) @ shared.value
-        return pa.table({"tile": table["tile"][:1], "ids": [table["id"].to_numpy().astype("<i8").tobytes()], "axes": [turned.tobytes()]})
+        return pa.table({"tile": table["tile"][:1], "ids": [table["row"].to_numpy().astype("<i8").tobytes()], "axes": [turned.tobytes()]})
 
     def linked(table: pa.Table) -> pa.Table:
         sides = [(np.frombuffer(i, "<i8"), np.frombuffer(x).reshape(-1, width)) for i, x in zip(table["ids"].to_pylist(), table["axes"].to_pylist(), strict=True)]
@@ -107,6 +111,6 @@ def _tile_links(units: DataFrame, width: int, n: int, threshold: float) -> DataF
             "a": np.concatenate([x, nodes]), "b": pa.concat_arrays([pa.array(y, pa.int64()), pa.nulls(len(nodes), pa.int64())]),
             "n": np.concatenate([np.zeros(len(x), np.int64), n_links])})
 
-    packed = units.withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")).select("tile", "id", "unit").groupBy("tile").applyInArrow(tiled, "tile int, ids binary, axes binary")
+    packed = units.withColumn("tile", F.pmod(F.xxhash64("row"), F.lit(tiles)).cast("int")).select("tile", "row", "unit").groupBy("tile").applyInArrow(tiled, "tile int, ids binary, axes binary")
     partner = packed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     return partner.groupBy(F.least("tile", "partner").alias("first"), F.greatest("tile", "partner").alias("second")).applyInArrow(linked, "a long, b long, n long")

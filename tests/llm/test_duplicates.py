@@ -167,6 +167,15 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found.values())
 
 
+def test_vectors_without_an_id(spark):
+    big = (1 << 53) + 1
+    rows = [(None, [1.0, 0.0]), (big + 2, [1.0, 0.0]), (big, [2.0, 0.0]), (0, [0.0, 1.0]), (None, [-1.0, 0.0]), (None, [-2.0, 0.0]), (None, None), (5, [0.0, -1.0]), (5, [0.0, -1.0])]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (None, 2, big, False), (big + 2, 2, big, False), (big, 2, big, True), (0, 0, 0, True),
+        (None, 1, None, True), (None, 1, None, False), (None, 0, None, True), (5, 1, 5, True), (5, 1, 5, False)]))
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embeddings.near_duplicates(none).count() == 0
