@@ -82,13 +82,13 @@ def _windows(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``starts`` and ``ends``: maximal word intervals covered by windows that occur more than once.
+    """``id_col``, ``text_hash``, ``starts`` and ``ends``: maximal word intervals covered by windows that occur more than once.
 
     Documents without such a window have no row.  A row's own repeats count, and
     so do repeated rows, which get a row each.  ``docs`` should be a written
     table, so that a task run again after a lost executor sees the same order.
     """
-    rows = docs.select(id_col, text_col)
+    rows = docs.select(id_col, text_col, F.xxhash64(text_col).alias("text_hash"))
     chars = rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), chars // CHARS_PER_BUCKET)
     id_type = rows.schema[id_col].dataType.simpleString()
@@ -99,7 +99,7 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_co
             data, bounds = text_buffers(batch.column(1))
             for a, b in portions(bounds, BATCH_BYTES):
                 batch_id += 1
-                yield _batch_rows(*_windows(data, bounds[a:b + 1], length), batch.column(0).slice(a, b - a), batch_id, buckets)
+                yield _batch_rows(*_windows(data, bounds[a:b + 1], length), [batch.column(k).slice(a, b - a) for k in (0, 2)], batch_id, buckets)
 
     def compared(table: pa.Table) -> pa.Table:
         """Windows of one bucket whose hash another batch has too; rows that carry documents pass."""
@@ -132,7 +132,7 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_co
         first = owners["first"].to_numpy()
         begin = np.unique(np.concatenate([_unpacked(x).astype(np.int64) for x in table["windows"].to_pylist()]))
         if not len(begin):
-            return pa.table([owners["id"].slice(0, 0), pa.array([], pa.list_(pa.int32())), pa.array([], pa.list_(pa.int32()))], names=[id_col, "starts", "ends"])
+            return pa.table([owners["id"].slice(0, 0), owners["hash"].slice(0, 0), pa.array([], pa.list_(pa.int32())), pa.array([], pa.list_(pa.int32()))], names=[id_col, "text_hash", "starts", "ends"])
         doc = np.searchsorted(first, begin, "right") - 1
         fresh = np.concatenate([[True], (begin[1:] > begin[:-1] + length) | (doc[1:] != doc[:-1])])
         last = np.flatnonzero(np.append(fresh[1:], True))
@@ -140,16 +140,16 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_co
         used, cut = np.unique(doc, return_index=True)
         cut = pa.array(np.append(cut, len(doc)).astype(np.int32))
         lists = [pa.ListArray.from_arrays(cut, pa.array(x.astype(np.int32))) for x in (starts, ends)]
-        return pa.table([owners["id"].take(pa.array(used)), *lists], names=[id_col, "starts", "ends"])
+        return pa.table([owners["id"].take(pa.array(used)), owners["hash"].take(pa.array(used)), *lists], names=[id_col, "text_hash", "starts", "ends"])
 
     return (
         rows.mapInArrow(hashed, ROWS)
         .groupBy("bucket").applyInArrow(compared, "batch long, windows binary, docs binary")
-        .groupBy("batch").applyInArrow(merged, f"{id_col} {id_type}, starts array<int>, ends array<int>")
+        .groupBy("batch").applyInArrow(merged, f"{id_col} {id_type}, text_hash long, starts array<int>, ends array<int>")
     )
 
 
-def _batch_rows(hashes: np.ndarray, begin: np.ndarray, first: np.ndarray, ids: pa.Array, batch_id: int, buckets: int) -> pa.RecordBatch:
+def _batch_rows(hashes: np.ndarray, begin: np.ndarray, first: np.ndarray, keys: list[pa.Array], batch_id: int, buckets: int) -> pa.RecordBatch:
     """One row for each bucket with the batch's distinct hashes, and one with its documents and own repeats."""
     order = np.argsort(hashes, kind="stable")
     hashes, begin = hashes[order], begin[order]
@@ -162,7 +162,7 @@ def _batch_rows(hashes: np.ndarray, begin: np.ndarray, first: np.ndarray, ids: p
     cuts = np.searchsorted(hashes // width, np.arange(buckets + 1, dtype=np.uint64))
     full = np.flatnonzero(np.diff(cuts))
     spans = [slice(cuts[k], cuts[k + 1]) for k in full]
-    owners = pa.record_batch([ids, pa.array(first[:-1])], names=["id", "first"])
+    owners = pa.record_batch([*keys, pa.array(first[:-1])], names=["id", "hash", "first"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, owners.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_batch(owners)
@@ -192,12 +192,13 @@ def remove_repeated(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
 
     All copies go, the first one too, and windows are judged on the input.
     ``n_removed`` tells how many words went (0: the text is unchanged).  Null
-    texts stay null.  Ids should be unique: rows that share one lose the words
-    found in any of them.  Other columns are kept.
+    texts stay null.  Ids may be missing or repeated: intervals return to their
+    text by id and text hash, and equal texts have equal intervals.  Other
+    columns are kept.
     """
-    spans = repeated_spans(docs, length, id_col, text_col).groupBy(F.col(id_col).alias("_id")).agg(
-        F.flatten(F.collect_list("starts")).alias("_starts"), F.flatten(F.collect_list("ends")).alias("_ends"))
-    kept = docs.drop("n_removed", "_id", "_starts", "_ends")
+    kept = docs.drop("n_removed", "_id", "_hash", "_starts", "_ends")
+    spans = repeated_spans(docs, length, id_col, text_col).groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.first("starts").alias("_starts"), F.first("ends").alias("_ends"))
 
     @F.pandas_udf("text string, n_removed long")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -214,5 +215,5 @@ def remove_repeated(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
             out.append((cut_words(text, edges[::2], edges[1::2]), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_removed"])
 
-    joined = kept.join(spans, F.col(id_col) == F.col("_id"), "left").withColumn("_cut", cut(text_col, "_starts", "_ends"))
+    joined = kept.join(spans, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left").withColumn("_cut", cut(text_col, "_starts", "_ends"))
     return joined.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in kept.columns], F.col("_cut.n_removed"))

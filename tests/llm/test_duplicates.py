@@ -140,6 +140,13 @@ def test_repeated_passages_of_odd_rows(odd_docs, odd_texts, no_docs):
     assert substrings.remove_repeated(no_docs, 35).count() == 0
 
 
+def test_repeated_passages_of_missing_and_repeated_ids(spark):
+    passage, own = prose(1, 40), [prose(10 + k, 30, 5000) for k in range(5)]
+    rows = [(None, f"{passage} {own[0]}"), (None, f"{own[1]} {passage}"), (7, f"{own[2]} {passage}"), (7, f"{passage} {own[3]}"), (None, own[4])]
+    left = substrings.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"), 35).collect()
+    assert sorted((r["text"].strip(), r["n_removed"]) for r in left) == sorted(zip(own, [40, 40, 40, 40, 0], strict=True))
+
+
 def test_word_hashes_depend_on_the_word_alone():
     texts = [b"one two", b"", b"two one  \n", b" ", b"one"]
     found, first = word_hashes(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
