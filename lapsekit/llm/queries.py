@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import bpe, embeddings, language, merkle, packing, quality, sharding, simhash, substrings
+from lapsekit.llm import bpe, embeddings, language, lexical, merkle, packing, quality, sharding, simhash, substrings, url_filter
 from lapsekit.llm.numbering import numbered
 from lapsekit.llm.secret_scan import find_secrets, span_list
 from lapsekit.session import written_copy
@@ -18,6 +18,9 @@ SHARDS = 16
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 REPEATED_WORDS = 35
 MIN_COSINE = 0.95
+BEST_DOCUMENTS = 10
+ALLOWED_URLS = ("com/", "www.example.com/en/")
+BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -127,3 +130,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", merkle.root(own).alias("fingerprint"), merkle.root(other).alias("edited_fingerprint"),
         merkle.likeness(own, other).alias("near_edited"), merkle.likeness(own, following).alias("near_next"),
         F.size(merkle.changed(own, other)).alias("changed_paragraphs"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item, to find leaked test items."""
+    return lexical.search(lexical.build_index(_table(spark, tables_dir, "documents")), _table(spark, tables_dir, "benchmark"), BEST_DOCUMENTS)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page: by rule, else by the links of its host."""
+    judged = url_filter.judge(_table(spark, tables_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS)
+    return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -58,3 +58,26 @@ def portions(bounds: np.ndarray, size: int = BYTES_AT_ONCE) -> Iterator[tuple[in
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         yield first, last
         first = last
+
+
+def text_words(data: np.ndarray, bounds: np.ndarray, size: int = BYTES_AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`word_hashes` in bounded memory: long texts are hashed in parts, cut at white space."""
+    cuts = []
+    for k in np.flatnonzero(np.diff(bounds) > size):
+        at, end = int(bounds[k]) + size, int(bounds[k + 1])
+        while at < end:
+            near = data[at:min(end, at + 4096)]
+            blank = np.flatnonzero((near == 32) | ((near >= 9) & (near <= 13)))
+            if len(blank):
+                cuts.append(at + int(blank[0]))
+                at = cuts[-1] + size
+            else:
+                at += len(near)
+    parts = np.sort(np.concatenate([bounds, np.array(cuts, np.int64)]))
+    hashes, firsts, total = [np.zeros(0, np.uint64)], [], 0
+    for a, b in portions(parts, size):
+        found, first = word_hashes(data, parts[a:b + 1])
+        hashes.append(found)
+        firsts.append(first[:-1] + total)
+        total += len(found)
+    return np.concatenate(hashes), np.concatenate([*firsts, [total]])[np.searchsorted(parts, bounds)]
