@@ -140,19 +140,9 @@ def grid_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return _search_table(spark, settings, losses, best, "point")
 
 
-def tuned_model(spark: SparkSession, tables_dir: str, model_path: str | None):
-    """The model saved under ``model_path`` with its preparation, or one trained now with the tuned settings."""
-    if model_path:
-        return load_model(spark, model_path)
-    m = matrices(spark, tables_dir)
-    path = output_dir(spark, None, "tuned-model")
-    save_model(mdl.booster(mdl.TUNED, SEED).fit(mdl.sized(m.train)), m.prep, path)
-    return load_model(spark, path)
-
-
-def gbt_importance(spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
-    """Ranked gain-share importances of the tuned booster (see :func:`tuned_model`); also written as CSV."""
-    model, prep = tuned_model(spark, tables_dir, model_path)
+def gbt_importance(spark: SparkSession, model_path: str, out_dir: str | None = None) -> DataFrame:
+    """Ranked gain-share importances of a booster saved by :func:`save_model`; also written as CSV."""
+    model, prep = load_model(spark, model_path)
     table = importance_table(spark, model, prep.features())
     write_csv(table, os.path.join(output_dir(spark, out_dir, "importance"), "feature_importance"))
     return table
@@ -225,10 +215,9 @@ def load_model(spark: SparkSession, path: str):
     return model, prep
 
 
-def batch_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                  out_dir: str | None = None) -> DataFrame:
-    """Score the validation snapshot with a persisted model (see :func:`tuned_model`) and its preparation; write the scores."""
-    model, prep = tuned_model(spark, tables_dir, model_path)
+def batch_scoring(spark: SparkSession, tables_dir: str, model_path: str, out_dir: str | None = None) -> DataFrame:
+    """Score the validation snapshot with a booster saved by :func:`save_model` and its preparation; write the scores."""
+    model, prep = load_model(spark, model_path)
     _train, valid, _spec = extended_snapshots(spark, tables_dir, "base")
     scored = mdl.score(model, mdl.assemble(prep.transform(valid), prep.features()))
     path = os.path.join(output_dir(spark, out_dir, "batch-scores"), "scores")

@@ -41,13 +41,13 @@ logs AS (
 )"""
 
 
-def payment_feature_select(where: str) -> str:
-    """SELECT of the 16 payment features over ``txo`` rows matching ``where``."""
+def payment_feature_select(where: str, rows: str = "txo", keys: str = "msno") -> str:
+    """SELECT of the 16 payment features by ``keys`` over the typed payment ``rows`` matching ``where``."""
     def last(c: str) -> str:
         return f"arg_max({c}, ord) FILTER (WHERE {c} IS NOT NULL)"
 
     return f"""
-  SELECT msno,
+  SELECT {keys},
     CAST(COUNT(DISTINCT payment_method_id) AS BIGINT) AS PAYMENT_METHOD_ID_NUNIQUE,
     {last('payment_method_id')} AS PAYMENT_METHOD_ID_LAST,
     AVG(payment_plan_days) AS PAYMENT_PLAN_DAYS_MEAN, {last('payment_plan_days')} AS PAYMENT_PLAN_DAYS_LAST,
@@ -58,5 +58,5 @@ def payment_feature_select(where: str) -> str:
     {last('is_cancel')} AS IS_CANCEL_LAST,
     MAX(transaction_date) AS TRANSACTION_DATE_MAX, MIN(transaction_date) AS TRANSACTION_DATE_MIN,
     MAX(membership_expire_date) AS MEMBERSHIP_EXPIRE_DATE_MAX
-  FROM txo WHERE {where}
-  GROUP BY msno"""
+  FROM {rows} WHERE {where}
+  GROUP BY {keys}"""

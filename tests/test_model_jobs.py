@@ -13,6 +13,7 @@ from lapsekit.operators.neighbors import knn_vote, standardised
 from lapsekit.plans import backtest
 from lapsekit.plans import model_jobs as mj
 from lapsekit.sources.sinks import read_json_record
+from lapsekit.sources.tables import SOURCE_TABLES
 
 FEW = mdl.BoosterSettings(rounds=3, learning_rate=0.3, num_leaves=7)
 LESS = mdl.BoosterSettings(rounds=2, learning_rate=0.3, num_leaves=3)
@@ -20,7 +21,7 @@ LESS = mdl.BoosterSettings(rounds=2, learning_rate=0.3, num_leaves=3)
 
 @pytest.fixture(autouse=True)
 def few_rounds(monkeypatch):
-    for name in ("BASELINE", "SUBSAMPLED", "LEAFWISE_300", "TUNED"):
+    for name in ("BASELINE", "SUBSAMPLED", "LEAFWISE_300"):
         monkeypatch.setattr(mdl, name, FEW)
     monkeypatch.setattr(mdl, "draw_settings", lambda n, seed: [LESS, FEW])
     monkeypatch.setattr(mdl, "grid_settings", lambda: [LESS, FEW])
@@ -30,7 +31,9 @@ def few_rounds(monkeypatch):
 def other_labels(tmp_path_factory, spark, sf0001):
     """The same tables with the opposite validation labels."""
     path = tmp_path_factory.mktemp("tables")
-    shutil.copytree(sf0001, path, dirs_exist_ok=True, ignore=lambda _, names: [n for n in names if n == "churn_labels_v2.parquet"])
+    for name in SOURCE_TABLES:
+        if name != "churn_labels_v2":
+            shutil.copyfile(f"{sf0001}/{name}.parquet", path / f"{name}.parquet")
     spark.read.parquet(f"{sf0001}/churn_labels_v2.parquet").withColumn("is_churn", 1 - F.col("is_churn")).write.parquet(f"{path}/churn_labels_v2.parquet")
     return str(path)
 
@@ -75,7 +78,7 @@ def test_final_job_feeds_scoring_and_importances(spark, sf0001, tmp_path):
     assert read_json_record(spark, f"{tmp_path}/final_results")["best_cv_log_loss"] > 0
     again = mj.batch_scoring(spark, sf0001, f"{tmp_path}/tuned_model")
     assert _scores(again, "prob", "pred") == _scores(scored, "prob", "pred")
-    ranked = mj.gbt_importance(spark, sf0001, model_path=f"{tmp_path}/tuned_model").orderBy("rank").collect()
+    ranked = mj.gbt_importance(spark, f"{tmp_path}/tuned_model").orderBy("rank").collect()
     assert abs(sum(r["importance"] for r in ranked) - 1) < 1e-9
     assert ranked == sorted(ranked, key=lambda r: (-r["importance"], r["feature"]))
 
