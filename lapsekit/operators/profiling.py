@@ -3,9 +3,7 @@
 Per-column statistics over many columns are computed by unpivoting each row
 into ``(column, value)`` pairs and aggregating once by column (partial
 aggregation first), rather than one distinct-count per column (which Catalyst
-would expand into one copy of the data per column).  Exact quantiles use
-counts per distinct value and running sums in value order, so no single task
-ever holds all values of a column.
+would expand into one copy of the data per column).
 """
 
 from __future__ import annotations
@@ -17,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsekit.operators.ranking import running_sums
-from lapsekit.session import written_copy
+from lapsekit.operators.selection import quantiles
 
 #: Quantile levels of the numeric summary.
 SUMMARY_QUANTILES = (0.05, 0.10, 0.20, 0.30, 0.40, 0.50, 0.60, 0.70, 0.80, 0.90, 0.95, 0.99)
@@ -153,44 +150,22 @@ def column_role_check(df: DataFrame, roles: Mapping[str, Sequence[str]]) -> Data
 
 
 def numeric_summary(df: DataFrame, table_name: str, cols: Sequence[str],
-                    quantiles: Sequence[float] = SUMMARY_QUANTILES) -> DataFrame:
+                    levels: Sequence[float] = SUMMARY_QUANTILES) -> DataFrame:
     """count, mean, sample std, min, max and exact linear-interpolated quantiles per column.
 
     Quantile ``q`` sits at position ``q * (count - 1)`` of the sorted non-null
-    values; the two order statistics around it are found from counts per
-    distinct value and their running sums in value order.  A column without
-    values has count 0 and nothing else.
+    values; see :mod:`lapsekit.operators.selection`.  A column without values
+    has count 0 and nothing else.
     """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
-    ])).alias("p")).select("p.column_name", "p.v")
-    per_value = written_copy(long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")), "value-counts")
-    names_of = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    moments = names_of.join(long, "column_name", "left").groupBy("column_name").agg(
-        F.count("v").cast("bigint").alias("count"), F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
-    cum = running_sums(per_value.where(F.col("v").isNotNull()), ["column_name"], "v", ["c"])
-    # order statistics needed: floor and ceil of q*(count-1) for each q, 0-based
-    qs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(q)).alias("q")) for i, q in enumerate(quantiles)])
-    targets = moments.select("column_name", "count", F.explode(qs).alias("t")).select("column_name", "count", F.col("t.i").alias("i"), F.col("t.q").alias("q"))
-    targets = targets.withColumn("pos", F.col("q") * (F.col("count") - 1)).withColumn(
-        "lo", F.floor("pos").cast("bigint")).withColumn("hi", F.ceil("pos").cast("bigint"))
-    need = targets.select("column_name", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("k")).distinct()
-    wanted = need.groupBy("column_name").agg(F.collect_set("k").alias("ks"))
-    # each distinct value covers ranks [cum - c, cum - 1]; keep the wanted ranks it covers
-    hits = cum.join(F.broadcast(wanted), "column_name").select(
-        "column_name", "v", F.explode(F.filter("ks", lambda k: (k >= F.col("cum_c") - F.col("c")) & (k < F.col("cum_c"))))
-        .alias("k"))
-    lo = hits.select("column_name", F.col("k").alias("lo"), F.col("v").alias("v_lo"))
-    hi = hits.select("column_name", F.col("k").alias("hi"), F.col("v").alias("v_hi"))
-    qv = targets.join(lo, ["column_name", "lo"], "left").join(hi, ["column_name", "hi"], "left")
-    qv = qv.withColumn("value", F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
-    names = [f"q{int(round(q * 100)):02d}" for q in quantiles]
-    wide = qv.groupBy("column_name").pivot("i", list(range(len(quantiles)))).agg(F.first("value"))
-    for i, n in enumerate(names):
-        wide = wide.withColumnRenamed(str(i), n)
-    out = moments.join(wide, "column_name", "left")
-    return out.select(F.lit(table_name).alias("table_name"), "column_name", "count", "mean", "std", "min", "max", *names)
+    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    moments = (F.count, F.avg, F.stddev_samp, F.min, F.max)
+    row = doubles.agg(*[f(c) for c in cols for f in moments]).first()
+    found = {c: row[k * len(moments):(k + 1) * len(moments)] for k, c in enumerate(cols)}
+    long = doubles.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("v")) for c in cols])).alias("p")).select("p.*")
+    at = quantiles(long, {c: m[0] for c, m in found.items()}, levels)
+    names = ["mean", "std", "min", "max", *[f"q{round(q * 100):02d}" for q in levels]]
+    return df.sparkSession.createDataFrame(
+        [(table_name, c, *found[c], *at[c]) for c in cols], f"table_name string, column_name string, count bigint, {', '.join(f'{n} double' for n in names)}")
 
 
 def edge_values(df: DataFrame, col: str, k: int = 30) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def cat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def num_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Describe numeric source columns with exact interpolated quantiles."""
     t = Tables(spark, tables_dir)
-    parts = [po.numeric_summary(t.raw(name), name, cols) for name, cols in NUMERIC_SOURCE_COLUMNS.items()]
+    with ThreadPoolExecutor(len(NUMERIC_SOURCE_COLUMNS)) as pool:
+        parts = list(pool.map(lambda table: po.numeric_summary(t.raw(table[0]), *table), NUMERIC_SOURCE_COLUMNS.items()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
