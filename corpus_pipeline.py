@@ -50,7 +50,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets masked."""
-    return _with_text(docs, secret_scan.redacted(F.col("text"))).select(docs.columns)
+    return _with_text(docs, secret_scan.redacted(F.col("text"), secret_scan.known_words(docs))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
