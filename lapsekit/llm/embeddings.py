@@ -3,8 +3,9 @@
 Vectors are scaled to length one and turned onto their principal axes, so that
 the leading dimensions tell most.  Two vectors' product is at most the product
 of their leading dimensions plus the product of the lengths of their rests.
-Tiles are compared by that bound, and the remaining dimensions are only used
-where it reaches the threshold.
+Tiles are compared by that bound.  Where it reaches the threshold, the next
+dimensions are added and the bound is taken again, until it falls short or no
+dimension is left.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from lapsekit.llm.components import components, star_links
 from lapsekit.session import written_copy
 
 TILE = 4096
-STRIP = 256
+TILE_BYTES = 64_000_000
+FEWEST_TILES = 16
+PAIRS_AT_ONCE = 4_000_000
+CHUNK_BYTES = 8_000_000
 LEADING = 16
 ROUNDING = 1e-5  # of single-precision bounds
 
@@ -36,13 +40,32 @@ def unit_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return near_one.withColumn("length", length).select("row", "id", F.size("v").alias("width"), F.transform("v", lambda x: x / F.col("length")).alias("unit"))
 
 
-def _compared(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all pairs of a strip ``a`` and a tile ``b`` that reach the threshold."""
-    lead = min(LEADING, a.shape[1])
-    bound = [np.hstack([x[:, :lead], np.linalg.norm(x[:, lead:], axis=1, keepdims=True)]).astype(np.float32) for x in (a, b)]
-    i, j = np.nonzero(bound[0] @ bound[1].T >= threshold - ROUNDING)
-    near = np.concatenate([np.einsum("ij,ij->i", a[i[k:k + 100_000]], b[j[k:k + 100_000]]) for k in range(0, len(i) + 1, 100_000)]) >= threshold
-    return i[near], j[near]
+class _Side:
+    """Vectors of a tile with the length of what lies beyond each ``LEADING`` dimensions."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
+        self.steps = range(LEADING, vectors.shape[1], LEADING)
+        self.rests = [np.sqrt(np.einsum("ij,ij->i", rest, rest)) for k in self.steps for rest in [vectors[:, k:]]]
+        rest = self.rests[0] if self.rests else np.zeros(len(vectors))
+        self.bound = np.hstack([vectors[:, :LEADING], rest[:, None]]).astype(np.float32)
+
+
+def _compared(a: _Side, b: _Side, rows: slice, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of ``rows`` of ``a`` with ``b`` that reach the threshold."""
+    near = np.nonzero(a.bound[rows] @ b.bound.T >= threshold - ROUNDING)
+    size = max(1, CHUNK_BYTES // (8 * a.vectors.shape[1]))
+    found = [(near[0][:0], near[1][:0])]
+    for first in range(0, len(near[0]), size):
+        i, j = near[0][first:first + size] + rows.start, near[1][first:first + size]
+        product = np.einsum("ij,ij->i", a.vectors[i, :LEADING], b.vectors[j, :LEADING])
+        for k, step in enumerate(a.steps[:-1], 1):
+            product += np.einsum("ij,ij->i", a.vectors[i, step:step + LEADING], b.vectors[j, step:step + LEADING])
+            left = product + a.rests[k][i] * b.rests[k][j] >= threshold - ROUNDING
+            i, j, product = i[left], j[left], product[left]
+        exact = np.einsum("ij,ij->i", a.vectors[i], b.vectors[j]) >= threshold
+        found.append((i[exact], j[exact]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def near_duplicates(rows: DataFrame, threshold: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -83,7 +106,7 @@ def _tile_links(units: DataFrame, width: int, n: int, threshold: float) -> DataF
         if not np.allclose(axes.T @ axes, np.eye(width), atol=1e-12):
             axes = np.linalg.qr(np.hstack([np.nan_to_num(axes), np.eye(width)]))[0][:, :width]
     shared = spark.sparkContext.broadcast(axes)
-    tiles = -(-n // TILE)
+    tiles = -(-n // min(max(TILE, n // FEWEST_TILES), max(1, TILE_BYTES // (8 * width))))  # as large as a task can hold: each tile travels once per other tile
 
     def tiled(table: pa.Table) -> pa.Table:
         turned = np.vstack(table["unit"].to_numpy()) @ shared.value
@@ -92,10 +115,12 @@ def _tile_links(units: DataFrame, width: int, n: int, threshold: float) -> DataF
     def linked(table: pa.Table) -> pa.Table:
         sides = [(np.frombuffer(i, "<i8"), np.frombuffer(x).reshape(-1, width)) for i, x in zip(table["ids"].to_pylist(), table["axes"].to_pylist(), strict=True)]
         (ids, a), (others, b), same = sides[0], sides[-1], len(sides) == 1
+        left = _Side(a)
+        right = left if same else _Side(b)
+        strip = max(1, PAIRS_AT_ONCE // len(b))
         own, other, a_links, b_links = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64), [ids[:0]], [ids[:0]]
-        for first in range(0, len(a), STRIP):
-            i, j = _compared(a[first:first + STRIP], b, threshold)
-            i += first
+        for first in range(0, len(a), strip):
+            i, j = _compared(left, right, slice(first, first + strip), threshold)
             if same:
                 i, j = i[i != j], j[i != j]
             else:

@@ -36,16 +36,19 @@ def _grams(texts: list[str], buckets: int) -> Iterator[tuple[np.ndarray, np.ndar
             yield starts, found
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
-    """Consecutive texts of about CHARS_AT_ONCE characters together, with the place of the first."""
-    first, size = 0, 0
+def _chunks(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """Parts of texts, about CHARS_AT_ONCE characters together, with the place of each part's text; only longer texts are cut."""
+    places, parts, size = [], [], 0
     for k, text in enumerate(texts):
-        size += len(text)
-        if size >= CHARS_AT_ONCE:
-            yield first, texts[first:k + 1]
-            first, size = k + 1, 0
-    if first < len(texts):
-        yield first, texts[first:]
+        for at in range(0, max(len(text), 1), CHARS_AT_ONCE):
+            places.append(k)
+            parts.append(text[at:at + CHARS_AT_ONCE])
+            size += len(parts[-1])
+            if size >= CHARS_AT_ONCE:
+                yield places, parts
+                places, parts, size = [], [], 0
+    if parts:
+        yield places, parts
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", buckets: int = BUCKETS) -> tuple[list[str], np.ndarray]:
@@ -95,9 +98,9 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], id_col: str =
         for batch in texts:
             whole = [t or "" for t in batch]
             sums = np.zeros((len(whole), len(names)))
-            for first, chunk in _chunks(whole):
+            for places, chunk in _chunks(whole):
                 for starts, found in _grams(chunk, len(logs)):
-                    sums[first:first + len(chunk)] += np.add.reduceat(logs[found], starts, axis=0, dtype=np.float64)
+                    np.add.at(sums, places, np.add.reduceat(logs[found], starts, axis=0, dtype=np.float64))
             best = sums.argmax(1)
             score = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
             known = np.array([any(map(str.isalpha, t)) for t in whole], bool)

@@ -17,6 +17,7 @@ PIECE = r"[^.!?\n]{1,64}[.!?]*|[.!?]+"
 IDS_PER_BLOCK_BITS = 6
 KEYS_PER_BLOCK_BITS = 10
 KEYS_AT_ONCE = 1024
+BEFORE_ALL_IDS = -(1 << 57) - 1
 
 
 def tree(text: Column) -> Column:
@@ -74,10 +75,11 @@ def with_following(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``id_col``, ``text`` and ``next_text``: the text of the next larger id; after the last comes the first.
 
     Null texts count as empty.  Rows that share an id follow each other in the
-    order of their texts.  Documents are ordered in blocks that span 64 ids; only
+    order of their texts.  Rows without an id come before all others, in an order that their texts give.  Documents are ordered in blocks that span 64 ids; only
     a block's first text travels to the block before.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("block", F.shiftright(F.col("id").cast("long"), IDS_PER_BLOCK_BITS))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("block", F.coalesce(
+        F.shiftright(F.col("id").cast("long"), IDS_PER_BLOCK_BITS), F.lit(BEFORE_ALL_IDS) - F.pmod(F.xxhash64("text"), F.lit(1 << 30))))
     order = Window.partitionBy("block").orderBy("id", "text")
     inside = rows.withColumn("next_text", F.lead("text").over(order))
     firsts = rows.withColumn("place", F.row_number().over(order)).where("place = 1").select(F.col("block").alias("next_key"), F.col("text").alias("first_text"))

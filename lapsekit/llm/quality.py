@@ -52,12 +52,12 @@ def _scores(weights: np.ndarray, used: np.ndarray, begins: np.ndarray) -> np.nda
 def fit(rated: DataFrame, text_col: str = "text", grade_col: str = "grade", max_rated: int = MAX_RATED, buckets: int = BUCKETS, rounds: int = 300, rate: float = 0.05, penalty: float = 1e-4) -> OrdinalModel:
     """Learn from a hashed sample of about ``max_rated`` rated texts (all, if there are fewer).
 
-    Rows without text or grade are left out.  With fewer than two grades the
+    Rows without text or grade are left out; copies of a text with one grade count once, so that they can't exceed the bound.  With fewer than two grades the
     model has no threshold.
     """
     rows = rated.where(F.col(text_col).isNotNull() & F.col(grade_col).isNotNull()).select(F.col(grade_col).cast("int").alias("grade"), F.col(text_col).alias("text"))
     share = max_rated / max(rows.count(), 1)
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000))
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000)).dropDuplicates()
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

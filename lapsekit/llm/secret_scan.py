@@ -20,6 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsekit.operators.selection import order_statistics
+from lapsekit.session import written_copy
+
 KINDS = ("assign", "access", "hex", "novel")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -56,9 +59,12 @@ The following information should be stored in a secure location and never shared
 
 
 def known_words(docs: DataFrame, text_col: str = "text", words: int = KNOWN_WORDS) -> bytes:
-    """The most frequent ``words`` words of all texts and of the names in them, as the compressor's dictionary."""
+    """The (at most ``words``) most frequent words of all texts and of the names in them, as the compressor's dictionary."""
     found = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(KNOWN_WORD), 0)).alias("word")).groupBy(F.lower("word").alias("word")).count()
-    top = found.where("count > 1").orderBy(F.desc("count"), "word").limit(words).collect()
+    counts = written_copy(found.where("count > 1"), "words")
+    last = counts.count() - words - 1
+    rarest = order_statistics(counts.select(F.lit("").alias("name"), F.col("count").alias("v")), {"": [last]}).get(("", last), 0) if last >= 0 else 0
+    top = sorted(counts.where(F.col("count") > rarest).collect(), key=lambda r: (-r["count"], r["word"]))
     return " ".join([IDENTIFIERS.decode(), *(r["word"] for r in reversed(top))]).encode()  # the compressor reaches the last ones most cheaply
 
 

@@ -30,7 +30,7 @@ def _positions(rows: DataFrame, dims: list[Column], text: Column, row_id: Column
     span = [(ends[2 * k + 1] or 0.0) - low[k] or 1.0 for k in range(len(dims))]
     tie = F.shiftleft(F.pmod(F.xxhash64(text), F.lit(1 << TEXT_BITS)), ID_BITS) + F.pmod(F.xxhash64(row_id), F.lit(1 << ID_BITS))
     scaled = [F.shiftleft(((F.col("_dims")[k] - low[k]) / span[k] * ((1 << DIM_BITS) - 1)).cast("long"), TEXT_BITS + ID_BITS) + tie for k in range(len(dims))]
-    return values.withColumn("keys", F.array(*scaled)).drop("_dims")
+    return values.withColumn("_keys", F.array(*scaled)).drop("_dims")
 
 
 def _medians(rows: DataFrame, cuts: dict[int, dict]) -> None:
@@ -46,15 +46,15 @@ def _medians(rows: DataFrame, cuts: dict[int, dict]) -> None:
             return
         shift = max(KEY_BITS - done - DIGIT, 0)
         width = KEY_BITS - done - shift
-        table = F.broadcast(spark.createDataFrame(going, "node long, dim int, cut long"))
-        key = F.element_at("keys", F.col("dim") + 1)
+        table = F.broadcast(spark.createDataFrame(going, "_node long, _dim int, _cut long"))
+        key = F.element_at("_keys", F.col("_dim") + 1)
         digits = (
-            rows.join(table, "node").where(F.shiftright(key, shift + width) == F.shiftright("cut", shift + width))
-            .groupBy("node", F.shiftright(key, shift).alias("digit")).agg(F.sum("size").alias("bytes")).collect()
+            rows.join(table, "_node").where(F.shiftright(key, shift + width) == F.shiftright("_cut", shift + width))
+            .groupBy("_node", F.shiftright(key, shift).alias("digit")).agg(F.sum("_size").alias("bytes")).collect()
         )
         for node, _, _ in going:
             c = cuts[node]
-            for r in sorted((r for r in digits if r["node"] == node), key=lambda r: r["digit"]):
+            for r in sorted((r for r in digits if r["_node"] == node), key=lambda r: r["digit"]):
                 if c["below"] + r["bytes"] < c["want"]:
                     c["below"] += r["bytes"]
                     continue
@@ -74,23 +74,23 @@ def shard(docs: DataFrame, dims: list[Column], size: Column, shards: int, text:
     stay together; an empty table stays empty.
     """
     spark = docs.sparkSession
-    rows = _positions(docs.drop("shard", "keys", "size", "node").withColumn("size", F.coalesce(size, F.lit(0)).cast("long")), dims, text, row_id).withColumn("node", F.lit(0).cast("long"))
+    rows = _positions(docs.drop("shard").withColumn("_size", F.coalesce(size, F.lit(0)).cast("long")), dims, text, row_id).withColumn("_node", F.lit(0).cast("long"))
     leaves = {0: (0, shards)}  # node -> first shard, number of shards
     while wide := {n: x for n, x in leaves.items() if x[1] > 1}:
-        spread = [(F.max(k) - F.min(k)).alias(f"w{i}") for i in range(len(dims)) for k in [F.shiftright(F.element_at("keys", i + 1), TEXT_BITS + ID_BITS)]]
-        stats = {r["node"]: r for r in rows.groupBy("node").agg(F.sum("size").alias("bytes"), *spread).collect()}
+        spread = [(F.max(k) - F.min(k)).alias(f"w{i}") for i in range(len(dims)) for k in [F.shiftright(F.element_at("_keys", i + 1), TEXT_BITS + ID_BITS)]]
+        stats = {r["_node"]: r for r in rows.groupBy("_node").agg(F.sum("_size").alias("bytes"), *spread).collect()}
         cuts = {}
         for node, (_, n) in wide.items():
             r = stats.get(node)
             widths = [r[f"w{i}"] for i in range(len(dims))] if r else [0]
             cuts[node] = {"dim": widths.index(max(widths)), "cut": 0, "below": 0, "want": (r["bytes"] if r else 0) * (n // 2) / n, "found": r is None}
         _medians(rows, cuts)
-        table = spark.createDataFrame([(n, c["dim"], c["cut"]) for n, c in cuts.items()] + [(n, 0, 0) for n in leaves if n not in cuts], "node long, dim int, cut long")
-        above = F.element_at("keys", F.col("dim") + 1) >= F.col("cut")
-        rows = rows.join(F.broadcast(table), "node").withColumn("node", 2 * F.col("node") + 1 + above.cast("long")).drop("dim", "cut")
+        table = spark.createDataFrame([(n, c["dim"], c["cut"]) for n, c in cuts.items()] + [(n, 0, 0) for n in leaves if n not in cuts], "_node long, _dim int, _cut long")
+        above = F.element_at("_keys", F.col("_dim") + 1) >= F.col("_cut")
+        rows = rows.join(F.broadcast(table), "_node").withColumn("_node", 2 * F.col("_node") + 1 + above.cast("long")).drop("_dim", "_cut")
         grown = {}
         for node, (first, n) in leaves.items():
             grown |= {2 * node + 1: (first, n // 2), 2 * node + 2: (first + n // 2, n - n // 2)}
         leaves = grown
-    names = spark.createDataFrame([(n, first) for n, (first, size_) in leaves.items() if size_], "node long, shard int")
-    return rows.join(F.broadcast(names), "node").drop("node", "keys", "size")
+    names = spark.createDataFrame([(n, first) for n, (first, size_) in leaves.items() if size_], "_node long, shard int")
+    return rows.join(F.broadcast(names), "_node").drop("_node", "_keys", "_size")

@@ -174,6 +174,17 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found.values())
 
 
+@pytest.mark.parametrize("width", [5, 16, 70])
+def test_bounds_lose_no_pair_of_any_width(width, monkeypatch):
+    monkeypatch.setattr(embeddings, "CHUNK_BYTES", 8 * width * 50)
+    draw = np.random.default_rng(width)
+    centre = draw.normal(size=width)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (centre + 0.3 * draw.normal(size=(n, width)) for n in (90, 130)))
+    found = [embeddings._compared(embeddings._Side(a), embeddings._Side(b), slice(k, k + 40), 0.92) for k in (0, 40, 80)]
+    expected = set(zip(*np.nonzero(a @ b.T >= 0.92), strict=True))
+    assert {(i, j) for x, y in found for i, j in zip(x, y, strict=True)} == expected and 0 < len(expected) < 90 * 130
+
+
 def test_vectors_without_an_id(spark):
     big = (1 << 53) + 1
     rows = [(None, [1.0, 0.0]), (big + 2, [1.0, 0.0]), (big, [2.0, 0.0]), (0, [0.0, 1.0]), (None, [-1.0, 0.0]), (None, [-2.0, 0.0]), (None, None), (5, [0.0, -1.0]), (5, [0.0, -1.0])]
