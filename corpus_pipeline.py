@@ -20,7 +20,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents with a recognisable language; texts that are null or have no letter go.
 
     Without a labelled text to learn from, no language is known and the letters
-    alone decide.  ``row_id`` is added: a number of its own for every row, since
+    alone decide.  ``_row_number`` is added: a number of its own for every row, since
     ids may be missing or repeated.
     """
     model = language.fit(docs.where(~queries.held_out(F.col("doc_id"))))
@@ -28,18 +28,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         found = docs.where(F.col("text").rlike(r"\p{L}"))
     else:
         found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
-    return found.withColumn("row_id", F.monotonically_increasing_id())
+    return found.withColumn("_row_number", F.monotonically_increasing_id())
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row, the one with the smallest id, of each group of near duplicates; rows without an id come last.
 
-    Rows are told apart by ``row_id``, which goes.
+    Rows are told apart by ``_row_number``, which goes.
     """
-    keyed = docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id"))
+    keyed = docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_number"))
     found = simhash.near_duplicates(keyed, queries.SIMHASH_WORDS, queries.SIMHASH_BITS, id_col="key")
-    first = found.where(F.col("key.row_id") == F.col("component_id.row_id")).select("key.row_id")
-    return docs.join(first, "row_id", "left_semi").drop("row_id")
+    first = found.where(F.col("key._row_number") == F.col("component_id._row_number")).select("key._row_number")
+    return docs.join(first, "_row_number", "left_semi").drop("_row_number")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
