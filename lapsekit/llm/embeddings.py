@@ -10,6 +10,8 @@ dimension is left.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
@@ -22,7 +24,6 @@ from lapsekit.session import written_copy
 
 TILE = 4096
 TILE_BYTES = 64_000_000
-FEWEST_TILES = 16
 PAIRS_AT_ONCE = 4_000_000
 CHUNK_BYTES = 8_000_000
 LEADING = 16
@@ -106,7 +107,9 @@ def _tile_links(units: DataFrame, width: int, n: int, threshold: float) -> DataF
         if not np.allclose(axes.T @ axes, np.eye(width), atol=1e-12):
             axes = np.linalg.qr(np.hstack([np.nan_to_num(axes), np.eye(width)]))[0][:, :width]
     shared = spark.sparkContext.broadcast(axes)
-    tiles = -(-n // min(max(TILE, n // FEWEST_TILES), max(1, TILE_BYTES // (8 * width))))  # as large as a task can hold: each tile travels once per other tile
+    fewest = math.ceil(math.sqrt(6 * spark.sparkContext.defaultParallelism))  # about three pairs of tiles for each core
+    largest = max(1, TILE_BYTES // (8 * width))
+    tiles = -(-n // min(max(TILE, -(-n // fewest)), largest))  # few, as each tile travels once per other tile
 
     def tiled(table: pa.Table) -> pa.Table:
         turned = np.vstack(table["unit"].to_numpy()) @ shared.value
