@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsekit.functions.dates import date_literal, to_date_value
 from lapsekit.operators.listening import WINDOW_MEASURES, plays
 from lapsekit.operators.payments import MEAN_LAST_COLUMNS, PAYMENT_FEATURES, payment_order_key
 
@@ -68,6 +69,19 @@ def payment_history(daily: DataFrame, day_col: str = "label_cutoff") -> DataFram
     return _running_features(_with_cutoffs(daily, None, day_col), day_col).drop("seen")
 
 
+def payment_features_on(daily: DataFrame, days: Sequence, day_col: str = "cutoff") -> DataFrame:
+    """The payment features of every user as of each of the ``days``, from :func:`daily_payments`.
+
+    What was known at one payment holds until the next, so a user's features are
+    worked out once per payment day, however many ``days`` there are.
+    """
+    following = F.lead("since").over(Window.partitionBy("msno").orderBy("since"))
+    every = F.array(*[date_literal(d) for d in sorted({to_date_value(d) for d in days})])
+    history = payment_history(daily, "since").withColumn("until", following)
+    held = F.filter(every, lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return history.withColumn(day_col, F.explode(held)).drop("since", "until")
+
+
 def payment_features_as_of(tx: DataFrame, cutoffs: DataFrame, day_col: str = "label_cutoff") -> DataFrame:
     """The payment features of each different (``msno``, ``day_col``) of ``cutoffs`` that has a payment on or before that day.
 

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsekit.functions.dates import to_date_value
 from lapsekit.operators import periods as po
-from lapsekit.operators.asof import daily_payments, log_windows_as_of, payment_history
+from lapsekit.operators.asof import daily_payments, log_windows_as_of, payment_features_on, payment_history
 from lapsekit.operators.listening import FOUR_WINDOWS, WINDOW_MEASURES
 from lapsekit.operators.payments import PAYMENT_COLUMNS, PAYMENT_FEATURES
+from lapsekit.operators.snapshot import SNAPSHOT_COLUMNS, derive, member_fields
 from lapsekit.plans.context import TRAIN_CUTOFF, Tables
 from lapsekit.plans.sql_common import TYPED_LOGS_CTE, TYPED_PAYMENTS_CTE, payment_feature_select
 from lapsekit.session import output_dir, written_copy
 from lapsekit.sources.sinks import saved_table
 
+#: Snapshot columns that are no measures: keys, labels, dates, texts and codes.
+_NO_MEASURES = (
+    "msno", "is_churn", "PAYMENT_METHOD_ID_LAST", "TRANSACTION_DATE_MAX", "TRANSACTION_DATE_MIN", "MEMBERSHIP_EXPIRE_DATE_MAX",
+    "city", "gender", "registered_via", "registration_init_time")
+HISTORY_FEATURES = tuple(c for c in SNAPSHOT_COLUMNS if c not in _NO_MEASURES)
+
 
 def renewal_examples(spark: SparkSession, tables_dir: str, grace_days: int = 30, out_dir: str | None = None) -> DataFrame:
     """One training example per user and payment day: what was known that day, and whether the membership was renewed.
@@ -40,6 +51,30 @@ def renewal_listening(spark: SparkSession, tables_dir: str, grace_days: int = 30
     return log_windows_as_of(Tables(spark, tables_dir).logs(), examples, FOUR_WINDOWS, tuple(WINDOW_MEASURES))
 
 
+def month_ends(first: str = "2015-01-31", last: str = "2017-03-31") -> list[dt.date]:
+    """The last day of each month from that of ``first`` to that of ``last``."""
+    a, b = to_date_value(first), to_date_value(last)
+    starts = [divmod(m, 12) for m in range(a.year * 12 + a.month, b.year * 12 + b.month + 1)]  # of the month after each
+    return [dt.date(year, month + 1, 1) - dt.timedelta(1) for year, month in starts]
+
+
+def feature_history(spark: SparkSession, tables_dir: str, ends: Sequence | None = None, features: Sequence[str] = HISTORY_FEATURES) -> DataFrame:
+    """Mean and share of missing values of each snapshot feature at every month end, to see when a drift began.
+
+    The users of a month end are those whose membership expires in the month after it.
+    """
+    t, ends = Tables(spark, tables_dir), [to_date_value(d) for d in ends or month_ends()]
+    known = payment_features_on(daily_payments(t.payments(until=max(ends))), ends)
+    due = known.where(F.trunc("MEMBERSHIP_EXPIRE_DATE_MAX", "month") == F.add_months(F.trunc("cutoff", "month"), 1))
+    values = derive(due.join(member_fields(t.members()), "msno", "left"))
+    found = values.groupBy("cutoff").agg(F.count("*").alias("n_users"), *[F.struct(F.avg(c).alias("mean"), F.count_if(F.col(c).isNull()).alias("nulls")).alias(c) for c in features])
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c)["mean"].alias("mean"), F.col(c)["nulls"].alias("nulls")) for c in features]))
+    rows = found.select(F.col("cutoff").alias("month_end"), "n_users", stacked.alias("f")).select("month_end", "f.feature", "n_users", "f.mean", "f.nulls")
+    grid = spark.createDataFrame([(c, d) for c in features for d in ends], "feature string, month_end date")
+    return grid.join(rows, ["feature", "month_end"], "left").select(
+        "feature", "month_end", F.coalesce("n_users", F.lit(0)).alias("n_users"), "mean", F.try_divide("nulls", "n_users").alias("null_share"))
+
+
 def membership_periods(spark: SparkSession, tables_dir: str, grace_days: int = 30, out_dir: str | None = None) -> DataFrame:
     """Periods of paying membership without a break of more than the grace days; written."""
     payments = Tables(spark, tables_dir).payments().select(*PAYMENT_COLUMNS)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from lapsekit.operators import asof
 from lapsekit.operators.listening import log_windows
 from lapsekit.operators.payments import PAYMENT_FEATURES, payment_features
+from lapsekit.operators.snapshot import build_snapshot
 from lapsekit.plans import period_queries as pq
 from lapsekit.plans.context import Tables
+from lapsekit.plans.month_queries import churn_labels_from_payments
 
 
 @pytest.mark.parametrize("name", ["renewal_examples", "renewal_listening", "membership_periods", "retention_cohorts", "listening_sessions"])
@@ -64,3 +66,19 @@ def test_an_absurd_value_stays_in_its_windows(spark):
     logs = logs.selectExpr("*", *[f"1 AS {c}" for c in ("num_25", "num_50", "num_75", "num_985", "num_100", "num_unq")])
     found = asof.log_windows_as_of(logs, spark.createDataFrame([("u", dt.date(2016, 3, 2))], "msno string, label_cutoff date"), (30, 90), ("SECS",)).first()
     assert found["LOG_SECS_30"] == 10.5 and found["LOG_SECS_90"] < -9e15
+
+
+def test_feature_history_equals_single_snapshots(spark, sf001):
+    t, ends = Tables(spark, sf001), pq.month_ends()
+    assert (ends[0], ends[11], ends[-1], len(ends)) == (dt.date(2015, 1, 31), dt.date(2015, 12, 31), dt.date(2017, 3, 31), 27)
+    found = {(r["feature"], r["month_end"]): tuple(r)[2:] for r in pq.feature_history(spark, sf001).collect()}
+    assert len(found) == 27 * len(pq.HISTORY_FEATURES)
+    for end in (dt.date(2016, 2, 29), dt.date(2017, 1, 31)):
+        labels = churn_labels_from_payments(spark, sf001, [end])
+        table = build_snapshot(labels, t.payments(until=end), t.members(), end).toPandas()
+        for c in pq.HISTORY_FEATURES:
+            n, mean, nulls = found[c, end]
+            assert n == len(table) > 0 and nulls == pytest.approx(table[c].isna().mean())
+            assert mean == pytest.approx(table[c].astype(float).mean())
+    alone = pq.feature_history(spark, sf001, ["2016-02-29", "2030-01-31"], ["bd"]).orderBy("month_end").collect()
+    assert tuple(alone[0])[2:] == pytest.approx(found["bd", dt.date(2016, 2, 29)]) and tuple(alone[1])[2:] == (0, None, None)
