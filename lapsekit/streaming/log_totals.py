@@ -13,19 +13,22 @@ same checkpoint resumes at the first unprocessed file without losing or
 double counting rows.  Every micro-batch writes the new totals of the users
 that it changed into its own ``batch=<id>`` folder (a replayed batch rewrites
 the same folder with the same content); :func:`read_latest_totals` takes each
-user's newest row.
+user's newest row.  :func:`compact_totals` merges older batches into a base
+table, so that readers open few files however long the stream has run.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsekit.operators.listening import RUNNING_TOTAL_COLUMNS, running_total_aggregates
 from lapsekit.session import checkpoint_dir
+from lapsekit.sources.sinks import write_table
 from lapsekit.sources.tables import RAW_SCHEMAS, typed_logs
 
 
@@ -58,7 +61,41 @@ def run_log_totals_stream(spark: SparkSession, source: str, out_dir: str, cutoff
     return w.start()
 
 
+def _base_version(spark: SparkSession, out_dir: str) -> int | None:
+    """The last batch that the newest finished base table holds."""
+    try:
+        return spark.read.parquet(f"{out_dir}_versions").agg(F.max("version")).first()[0]
+    except AnalysisException:  # never compacted
+        return None
+
+
+def _newest_rows(spark: SparkSession, out_dir: str, version: int | None, until: int | None = None) -> DataFrame:
+    """Each user's newest row with its ``batch``, from the base table of ``version`` and the batches after it."""
+    rows = spark.read.parquet(out_dir).withColumn("batch", F.col("batch").cast("long"))
+    if until is not None:
+        rows = rows.where(F.col("batch") <= until)
+    if version is not None:
+        rows = rows.where(F.col("batch") > version).unionByName(spark.read.parquet(f"{out_dir}_base/{version}"))
+    return rows.groupBy("msno").agg(F.max_by(F.struct(*RUNNING_TOTAL_COLUMNS), F.col("batch")).alias("t"), F.max("batch").alias("batch")).select("msno", "t.*", "batch")
+
+
+def compact_totals(spark: SparkSession, out_dir: str) -> int | None:
+    """Merge all batches but the newest, which may still be written, into a new base table; returns its version.
+
+    The base table is written beside the batches and counts only once its
+    version is noted, so readers see the old or the new one whole, and a stop
+    halfway loses nothing.  Batches and base tables up to the version before are
+    not read any more; they are left for their owner to delete.
+    """
+    version = _base_version(spark, out_dir)
+    until = spark.read.parquet(out_dir).agg(F.max("batch").cast("long")).first()[0] - 1
+    if until <= (-1 if version is None else version):
+        return version
+    write_table(_newest_rows(spark, out_dir, version, until), f"{out_dir}_base/{until}")
+    spark.createDataFrame([(until,)], "version long").coalesce(1).write.mode("append").parquet(f"{out_dir}_versions")
+    return until
+
+
 def read_latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each user's totals as of the newest micro-batch that changed them."""
-    newest = F.max_by(F.struct(*RUNNING_TOTAL_COLUMNS), F.col("batch")).alias("t")
-    return spark.read.parquet(out_dir).groupBy("msno").agg(newest).select("msno", "t.*")
+    return _newest_rows(spark, out_dir, _base_version(spark, out_dir)).drop("batch")

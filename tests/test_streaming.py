@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from lapsekit.operators.listening import running_totals
 from lapsekit.plans.context import Tables
-from lapsekit.streaming.log_totals import read_latest_totals, run_log_totals_stream
+from lapsekit.streaming.log_totals import compact_totals, read_latest_totals, run_log_totals_stream
 
 
 def _same(a, b):
@@ -50,3 +51,29 @@ def test_stream_equals_batch_across_restart(spark, sf001):
     streamed = read_latest_totals(spark, out)
     batch = running_totals(Tables(spark, sf001).logs(), "2017-01-31")
     assert _same(streamed, batch.select(*streamed.columns))
+
+
+def test_compaction_changes_no_total_and_survives_a_stop(spark, sf0001, tmp_path):
+    out = f"{tmp_path}/totals"
+    totals = running_totals(Tables(spark, sf0001).logs(), "2017-01-31")
+    users = F.pmod(F.hash("msno"), F.lit(7))
+
+    def write_batch(k: int) -> None:
+        """Batch k changes the users of two remainders."""
+        totals.where(users.isin(k % 7, (k + 1) % 7)).withColumn("DATE_COUNT", F.lit(k).cast("long")).write.parquet(f"{out}/batch={k}")
+
+    def counts() -> dict:
+        return {r["msno"]: r["DATE_COUNT"] for r in read_latest_totals(spark, out).collect()}
+
+    for k in range(9):
+        write_batch(k)
+    before = counts()
+    totals.limit(3).withColumn("batch", F.lit(99).cast("long")).write.parquet(f"{out}_base/7")  # what a stopped run left behind
+    assert counts() == before and set(before.values()) == {3, 4, 5, 6, 7, 8}
+    assert compact_totals(spark, out) == 7 and counts() == before and compact_totals(spark, out) == 7
+    plan = read_latest_totals(spark, out)._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch[^\]]* > 7", plan)  # folders of merged batches are not read
+    write_batch(9)
+    write_batch(10)
+    later = counts()
+    assert compact_totals(spark, out) == 9 and counts() == later and max(later.values()) == 10
