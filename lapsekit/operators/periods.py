@@ -30,7 +30,7 @@ def membership_periods(tx: DataFrame, grace_days: int = 30) -> DataFrame:
         F.sum("payments").alias("n_payments"), F.sum("paid").cast("double").alias("amount_paid"))
     following = F.lead("start_date").over(Window.partitionBy("msno").orderBy("period"))
     return periods.withColumn("gap_days", F.datediff(following, "end_date")).withColumn(
-        "ended", F.date_add("end_date", grace_days) < F.lit(latest)).drop("period")
+        "ended", F.date_add("end_date", grace_days) < F.lit(latest).cast("date")).drop("period")
 
 
 def retention(periods: DataFrame, last_day) -> DataFrame:
@@ -39,7 +39,7 @@ def retention(periods: DataFrame, last_day) -> DataFrame:
     ``periods`` may not overlap for a user.  Months run to the last one that ends
     on or before ``last_day``.
     """
-    months_end = F.add_months(F.trunc(F.date_add(F.lit(last_day), 1), "month"), -1)
+    months_end = F.add_months(F.trunc(F.date_add(F.lit(last_day).cast("date"), 1), "month"), -1)
     cohorts = periods.groupBy("msno").agg(F.trunc(F.min("start_date"), "month").alias("cohort"))
 
     def months(first: Column, last: Column) -> Column:

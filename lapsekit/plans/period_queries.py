@@ -33,7 +33,7 @@ def renewal_examples(spark: SparkSession, tables_dir: str, grace_days: int = 30,
     and its grace days end within the table.  The examples are written.
     """
     daily = written_copy(daily_payments(Tables(spark, tables_dir).payments()), "daily-payments")
-    latest = F.lit(daily.agg(F.max("day")).first()[0])
+    latest = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
     expiry = F.col("MEMBERSHIP_EXPIRE_DATE_MAX")
     known = payment_history(daily).where((expiry >= F.col("label_cutoff")) & (F.date_add(expiry, grace_days) <= latest))
     renewals = daily.select(F.col("msno").alias("payer"), "day", "renewed_until").where("renewed_until IS NOT NULL")

@@ -82,3 +82,10 @@ def test_feature_history_equals_single_snapshots(spark, sf001):
             assert mean == pytest.approx(table[c].astype(float).mean())
     alone = pq.feature_history(spark, sf001, ["2016-02-29", "2030-01-31"], ["bd"]).orderBy("month_end").collect()
     assert tuple(alone[0])[2:] == pytest.approx(found["bd", dt.date(2016, 2, 29)]) and tuple(alone[1])[2:] == (0, None, None)
+
+
+@pytest.mark.parametrize("name", ["renewal_examples", "renewal_listening", "membership_periods", "retention_cohorts", "listening_sessions"])
+def test_empty_tables_have_no_rows(spark, sf0001, tmp_path, name):
+    for table in ("payment_txns", "listening_logs"):
+        Tables(spark, sf0001).raw(table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert getattr(pq, name)(spark, str(tmp_path)).count() == 0
