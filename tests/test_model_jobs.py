@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import threading
 
 import numpy as np
 import pytest
@@ -83,6 +84,19 @@ def test_final_job_feeds_scoring_and_importances(spark, sf0001, tmp_path):
     assert ranked == sorted(ranked, key=lambda r: (-r["importance"], r["feature"]))
 
 
+@pytest.mark.parametrize("job,boosters", [(mj.ensemble_job, 4), (mj.simple_log_vs_control, 2), (mj.leakage_comparison, 2)], ids=["ensemble", "logs", "leakage"])
+def test_boosters_that_need_no_other_are_fitted_at_once(spark, sf0001, monkeypatch, job, boosters):
+    """Each booster waits until all of them are about to be fitted."""
+    everyone, booster = threading.Barrier(boosters, timeout=100), mdl.booster
+
+    def waiting(*args):
+        everyone.wait()
+        return booster(*args)
+
+    monkeypatch.setattr(mdl, "booster", waiting)
+    assert job(spark, sf0001).count() > 0
+
+
 def test_both_arms_use_the_same_users(spark, sf0001):
     arms = mj.simple_log_vs_control(spark, sf0001, 50).collect()
     assert [(r["arm"], r["n_train"], r["n_valid"]) for r in arms] == [("simple_logs", 50, 50), ("control", 50, 50)]
