@@ -28,6 +28,13 @@ def test_labels_of_a_cutoff_do_not_depend_on_others(spark, sf0001):
     assert every.exceptAll(alone).count() == alone.exceptAll(every).count() == 0 < alone.count()
 
 
+def test_daily_table_shuffles_the_rows_once(spark, sf0001, monkeypatch):
+    plans, write = [], mq.write_table
+    monkeypatch.setattr(mq, "write_table", lambda df, *args: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *args))
+    mq.listening_daily(spark, sf0001)
+    assert plans[0].count("Exchange hashpartitioning") == 1
+
+
 def test_a_month_is_the_same_in_any_range(spark, sf0001):
     every = {r["month"]: r for r in mq.monthly_overview(spark, sf0001).collect()}
     part = mq.monthly_overview(spark, sf0001, "2016-03-15", "2016-05-01").collect()
