@@ -35,6 +35,12 @@ def test_daily_table_shuffles_the_rows_once(spark, sf0001, monkeypatch):
     assert plans[0].count("Exchange hashpartitioning") == 1
 
 
+def test_overview_shuffles_whole_rows_once_a_table(spark, sf0001):
+    """Once for each of the two tables, then one row per user and month, then the months."""
+    plan = mq.monthly_overview(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 4
+
+
 def test_a_month_is_the_same_in_any_range(spark, sf0001):
     every = {r["month"]: r for r in mq.monthly_overview(spark, sf0001).collect()}
     part = mq.monthly_overview(spark, sf0001, "2016-03-15", "2016-05-01").collect()
