@@ -28,7 +28,7 @@ def daily_payments(tx: DataFrame) -> DataFrame:
             F.max(F.when(F.col("is_cancel") == 0, F.col("membership_expire_date"))).alias("renewed_until")]
     for c in ("payment_method_id", *[c for c, _ in _SUMMED]):
         aggs += [F.sum(c).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n"), F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"{c}_last")]
-    rows = tx.where("msno IS NOT NULL").withColumn("_order", payment_order_key())
+    rows = tx.where("msno IS NOT NULL").repartition("msno").withColumn("_order", payment_order_key())
     return rows.groupBy("msno", F.col("transaction_date").alias("day")).agg(*aggs)
 
 
@@ -99,12 +99,15 @@ def log_windows_as_of(logs: DataFrame, cutoffs: DataFrame, windows: Sequence[int
     difference of two running totals, so an absurd value can't leak into
     windows that don't hold it.
     """
-    sums = {tag: F.count("*") if source is None else F.sum(source) for tag, (source, _) in WINDOW_MEASURES.items() if tag in measures}
-    daily = logs.where("msno IS NOT NULL").withColumn("plays", plays()).groupBy("msno", F.col("date").alias("day")).agg(*[s.alias(t) for t, s in sums.items()])
+    measured = {tag: WINDOW_MEASURES[tag] for tag in measures}
+    sources = sorted({source for source, _ in measured.values() if source})
+    heard = logs.where("msno IS NOT NULL").withColumn("plays", plays()).select("msno", F.col("date").alias("day"), F.col("date").alias("seen"), *sources)
+    wanted = cutoffs.select("msno", F.col(day_col).alias("day"), F.lit(True).alias("wanted")).where("msno IS NOT NULL AND day IS NOT NULL")
+    rows = heard.unionByName(wanted, allowMissingColumns=True).repartition("msno")  # one shuffle serves the sums and the windows
+    sums = [F.sum(source).alias(tag) if source else F.count("seen").alias(tag) for tag, (source, _) in measured.items()]
+    daily = rows.groupBy("msno", "day").agg(F.max("seen").alias("seen"), F.bool_or("wanted").alias("wanted"), *sums)
     by_day = Window.partitionBy("msno").orderBy(F.unix_date("day"))
     found = [F.max("seen").over(by_day.rangeBetween(Window.unboundedPreceding, 0)).alias("LOG_DATE_MAX")]
-    for tag in measures:
-        kind = WINDOW_MEASURES[tag][1]
+    for tag, (_, kind) in measured.items():
         found += [F.coalesce(F.sum(tag).over(by_day.rangeBetween(1 - n, 0)), F.lit(0)).cast(kind).alias(f"LOG_{tag}_{n}") for n in windows]
-    rows = _with_cutoffs(daily, cutoffs, day_col)
-    return rows.select("msno", F.col("day").alias(day_col), "seen", *found).where("seen IS NULL").drop("seen")
+    return daily.select("msno", F.col("day").alias(day_col), "wanted", *found).where("wanted").drop("wanted")

@@ -89,3 +89,10 @@ def test_empty_tables_have_no_rows(spark, sf0001, tmp_path, name):
     for table in ("payment_txns", "listening_logs"):
         Tables(spark, sf0001).raw(table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert getattr(pq, name)(spark, str(tmp_path)).count() == 0
+
+
+def test_listening_rows_are_shuffled_once(spark):
+    logs = spark.createDataFrame([("v", dt.date(2016, 3, 1), 1, 1, 1, 1, 1, 1, 1.0)], "msno string, date date, num_25 int, num_50 int, num_75 int, num_985 int, num_100 int, num_unq int, total_secs double")
+    found = asof.log_windows_as_of(logs, spark.createDataFrame([("u", dt.date(2016, 3, 2))], "msno string, label_cutoff date"), (30,), ("SECS", "DAYS"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert tuple(found.first()) == ("u", dt.date(2016, 3, 2), None, 0.0, 0)
