@@ -40,11 +40,23 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+#: Rows of one task when whole rows are compared, as long as ``MOST_PARTS`` tasks are enough.
+ROWS_A_PART = 500_000
+#: Up to so many partitions Spark writes a shuffle without holding the rows in memory.
+MOST_PARTS = 200
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in one partition, in more partitions the more rows there are."""
+    cols = [f.name for f in df.schema if not isinstance(f.dataType, T.FractionalType)]  # real numbers have several zeros
+    return df.repartition(min(MOST_PARTS, 2 + df.count() // ROWS_A_PART), *(cols or df.columns))
+
+
 def key_audit(tables: Mapping[str, DataFrame], key: str = "msno") -> DataFrame:
     """Per table: rows, distinct keys, NULL keys, repeated keys, exact repeated rows, uniqueness."""
     parts = []
     for name, df in tables.items():
-        g = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+        g = _spread(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
         parts.append(g.agg(
             F.lit(name).alias("table_name"),
             F.sum("_c").cast("bigint").alias("rows"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same
 
+from lapsekit.operators import profiling
 from lapsekit.operators.profiling import column_role_check
 from lapsekit.plans import profile_queries as prq
 
@@ -42,5 +43,12 @@ def test_roles_listed_twice_nowhere_or_without_column(spark):
         "key": (1, "ok", "categorical"), "n": (2, "overlap", "numeric"), "size": (0, "unlisted", "numeric"), "N": (1, "missing", None), "lost": (2, "overlap", None)}
 
 
+def test_key_audit_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "ROWS_A_PART", 100)
+    rows = spark.range(1000).selectExpr("string(id % 400) AS msno", "IF(id % 2 = 0, 0.0D, -0.0D) AS x", "id % 400 AS n")
+    assert profiling._spread(rows).rdd.getNumPartitions() == 12
+    assert tuple(profiling.key_audit({"t": rows}).first()) == ("t", 1000, 400, 0, 600, 600, False)
+
+
 def test_null_patterns_hold(spark, sf001):
     assert all(r.holds for r in prq.null_pattern_check(spark, sf001).collect())
